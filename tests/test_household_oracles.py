@@ -1,0 +1,24 @@
+"""The household, basket and product jobs against their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from basketlens.plans import jobs
+from oracle import assert_matches
+
+QUERIES = [
+    "customer_features", "basket_fact", "household_quantity", "segment_profile",
+    "enriched_lines", "department_segment_sales", "product_segment_sales", "top_departments",
+    "segment_counts", "frequency_tier_edges", "income_segment_breakdown",
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_sf001(spark, sf01, name):
+    assert_matches(getattr(jobs, name)(spark, sf01), sf01, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_odd(spark, odd, name):
+    assert_matches(getattr(jobs, name)(spark, odd), odd, name)
