@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import baskets, households, products, segments
+from basketlens.operators import (baskets, behaviour, calendar_rfm, distributions, households,
+                                  products, quality, segments)
 from basketlens.session import materialize, new_run_dir, work_dir
 from basketlens.sources.files import write_table
-from basketlens.sources.tables import load_table
+from basketlens.sources.tables import RAW_TABLES, load_table
 
 
 def _lines(spark, root):
@@ -123,3 +124,121 @@ def income_segment_breakdown(spark: SparkSession, root: str) -> DataFrame:
     prof = households.segment_profile(features_frame(spark, root),
                                       load_table(spark, root, "hh_demographic"))
     return segments.income_segment_breakdown(prof)
+
+
+def coupon_usage_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each household's baskets that carry a coupon discount."""
+    return behaviour.coupon_usage_rate(_lines(spark, root))
+
+
+def discounted_purchase_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each household's lines with a retail or coupon discount."""
+    return behaviour.discounted_purchase_share(_lines(spark, root))
+
+
+def campaign_basket_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean basket value inside targeted campaigns over outside, minus one."""
+    return behaviour.campaign_basket_uplift(_lines(spark, root),
+                                            load_table(spark, root, "campaign_table"),
+                                            load_table(spark, root, "campaign_desc"))
+
+
+def category_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct departments each household buys from."""
+    return behaviour.category_breadth(_lines(spark, root), load_table(spark, root, "product"))
+
+
+def purchase_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Units per basket and mean gap between shopping days per household."""
+    return behaviour.purchase_cadence(_lines(spark, root))
+
+
+def seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each household's spend in each calendar quarter."""
+    return behaviour.seasonality(_lines(spark, root))
+
+
+# Raw tables and natural keys whose uniqueness is profiled.
+UNIQUENESS_KEYS = (("hh_demographic", "household_id"), ("product", "product_id"),
+                   ("campaign_desc", "campaign_id"), ("transaction_data", "basket_id"),
+                   ("coupon", "coupon_upc"))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of each raw table, under conformed names."""
+    return quality.union_all(quality.null_counts(load_table(spark, root, t), t)
+                             for t in RAW_TABLES)
+
+
+def key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys over rows for the natural key of five tables."""
+    return quality.union_all(quality.key_uniqueness(load_table(spark, root, t), t, k)
+                             for t, k in UNIQUENESS_KEYS)
+
+
+def customer_features_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """customer_features rows of the ``n`` lowest household ids."""
+    return features_frame(spark, root).orderBy("household_id").limit(n)
+
+
+def customer_features_tail(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """customer_features rows of the ``n`` highest household ids, ascending."""
+    tail = features_frame(spark, root).orderBy(F.col("household_id").desc()).limit(n)
+    return tail.orderBy("household_id")
+
+
+def _metric_table(spark, root):
+    """Per household: quantity, total_sales, basket_count and avg_basket_size."""
+    s = households.household_summary(_lines(spark, root))
+    return s.select("household_id", F.col("quantity").cast("bigint").alias("quantity"),
+                    F.col("total_sales_dec").cast("double").alias("total_sales"),
+                    "basket_count",
+                    (F.col("total_sales_dec").cast("double") / F.col("basket_count"))
+                    .alias("avg_basket_size"))
+
+
+# Household metrics summarised by describe_household_metrics, in order.
+SUMMARY_METRICS = ("quantity", "total_sales", "basket_count", "avg_basket_size")
+
+
+def describe_household_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max of four household metrics."""
+    return distributions.describe(materialize(_metric_table(spark, root)), SUMMARY_METRICS)
+
+
+def approx_household_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of the four household metrics."""
+    return distributions.approx_quantiles(_metric_table(spark, root), SUMMARY_METRICS)
+
+
+def approx_basket_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct baskets per household."""
+    return distributions.approx_basket_counts(_lines(spark, root))
+
+
+def metric_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-width histograms of household spend, baskets and basket value."""
+    return distributions.histogram(_metric_table(spark, root))
+
+
+def kde_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian density curves of household spend, baskets and basket value."""
+    return distributions.kde_curve(materialize(_metric_table(spark, root)))
+
+
+def scatter_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per household: baskets, basket value, spend and combined tier."""
+    return distributions.scatter_points(features_frame(spark, root))
+
+
+def calendar_features_frame(spark: SparkSession, root: str) -> DataFrame:
+    """calendar_rfm_features over ``root`` without writing it."""
+    return calendar_rfm.calendar_rfm_features(
+        _lines(spark, root), load_table(spark, root, "hh_demographic"),
+        load_table(spark, root, "coupon_redempt"))
+
+
+def calendar_rfm_features(spark: SparkSession, root: str) -> DataFrame:
+    """Timestamp-based RFM per household with demographics and distinct coupons;
+    writes the calendar feature table."""
+    return publish(spark, calendar_features_frame(spark, root), "calendar_customer_features")

@@ -1,17 +1,15 @@
-"""The household, basket and product jobs against their reference SQL."""
+"""Every job that has a reference SQL definition against a DuckDB run of it,
+on sf0.01 and on the odd tables (NULLs, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
 import pytest
 
+from basketlens.operators.sql import available
 from basketlens.plans import jobs
 from oracle import assert_matches
 
-QUERIES = [
-    "customer_features", "basket_fact", "household_quantity", "segment_profile",
-    "enriched_lines", "department_segment_sales", "product_segment_sales", "top_departments",
-    "segment_counts", "frequency_tier_edges", "income_segment_breakdown",
-]
+QUERIES = available()
 
 
 @pytest.mark.parametrize("name", QUERIES)
