@@ -5,7 +5,7 @@ hhc AS (SELECT household_key AS household_id, CAST(COUNT(DISTINCT basket_id) AS
 cu AS (SELECT household_key AS household_id, COUNT(DISTINCT coupon_upc) AS n
        FROM coupon_redempt GROUP BY household_key)
 SELECT h.household_id, h.frequency, h.monetary,
-       CAST(FLOOR(epoch_us(latest.mx + INTERVAL 1 DAY) - epoch_us(h.last_ts)) // 86400000000 AS BIGINT)
+       CAST((epoch_us(latest.mx + INTERVAL 1 DAY) - epoch_us(h.last_ts)) // 86400000000 AS BIGINT)
          AS recency,
        d.age_desc, d.marital_status_code, d.income_desc, d.homeowner_desc, d.hh_comp_desc,
        d.household_size_desc, d.kid_category_desc, CAST(COALESCE(cu.n, 0) AS BIGINT) AS coupon_uses
