@@ -101,11 +101,18 @@ def customer_features(lines: DataFrame, demographics: DataFrame,
     discount_ratio is total_discount / total_sales, 0 when both are 0 and
     Infinity when only sales are 0.
     """
-    summary = materialize(household_summary(lines))
+    return features_from_summary(materialize(household_summary(lines)),
+                                 coupon_redemptions(redemptions),
+                                 distinct_demographics(demographics))
+
+
+def features_from_summary(summary: DataFrame, coupons: DataFrame, demo: DataFrame) -> DataFrame:
+    """customer_features from a :func:`household_summary`, redemptions per
+    household (household_id, total_coupons_redeemed) and one demographics row
+    per household. Recency and frequency tiers are taken over all rows of
+    ``summary``."""
     analysis_day = summary.select(F.max("last_day")).scalar()
     tiered = with_tiers(summary)
-    coupons = coupon_redemptions(redemptions)
-    demo = distinct_demographics(demographics)
     total_discount = F.col("retail_disc_dec") + F.col("coupon_disc_dec")
     out = (tiered.join(coupons, HOUSEHOLD, "left")
            .join(demo, HOUSEHOLD, "left")
