@@ -9,8 +9,10 @@ assignment is one projection with no join, no shuffle and no Python per row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,9 @@ HH = "household_id"
 # Lloyd iterations per fit at most; fits stop earlier once no centroid moves.
 MAX_ITER = 300
 
+# Independent K-Means fits (seeded starts, elbow values of k) run at once.
+CONCURRENT_FITS = 4
+
 # Persona names in the order they are given, and the cluster mean each one ranks
 # highest on; clusters left over get the last name.
 PERSONA_RULES: tuple[tuple[str, str], ...] = (
@@ -43,11 +48,13 @@ class Fit:
 
 
 def point_vectors(matrix: DataFrame, columns, id_col: str = HH) -> DataFrame:
-    """(id, features) rows for MLlib, lineage cut so every fit rereads the same points."""
+    """(id, features) rows for MLlib, lineage cut and cached so every fit (and
+    every Lloyd iteration) rereads the same points without recomputing them."""
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features",
                                 handleInvalid="error")
-    return materialize(assembler.transform(matrix.select(id_col, *columns))
-                       .select(id_col, "features"))
+    points = materialize(assembler.transform(matrix.select(id_col, *columns))
+                         .select(id_col, "features"))
+    return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int, starts: int = 1,
@@ -57,14 +64,27 @@ def fit_kmeans(points: DataFrame, k: int, seed: int, starts: int = 1,
     Each fit iterates until no centroid moves (tolerance 0) or ``max_iter``, so the
     centroids are the means of the points nearest to them.
     """
-    best, best_cost = None, None
-    for i in range(starts):
+    def one(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||",
                        featuresCol="features", predictionCol="_cluster").fit(points)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    return [list(map(float, c)) for c in best.clusterCenters()]
+        return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
+
+    # Lowest cost wins; equal costs go to the earlier start.
+    _, _, centroids = min(concurrently(one, range(starts)), key=lambda r: (r[0], r[1]))
+    return centroids
+
+
+def concurrently(fn, items, threads: int = CONCURRENT_FITS) -> list:
+    """``[fn(x) for x in items]`` with up to ``threads`` calls at once.
+
+    Each call submits its own Spark jobs; running independent fits side by side
+    keeps the cluster busy while one fit's small per-iteration jobs wait on the
+    scheduler. Results keep the order of ``items``."""
+    items = list(items)
+    if len(items) <= 1 or threads <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def ordered_fit(centroids, columns) -> Fit:
@@ -125,12 +145,14 @@ def elbow_curve(matrix: DataFrame, columns, ks=range(1, 11), seed: int = 37) ->
     """(k, inertia) per k: the cost of a seeded fit recomputed from its centroids;
     k = 1 is the exact one-cluster cost."""
     points = point_vectors(matrix, columns)
+    fitted = dict(zip([k for k in ks if k != 1],
+                      concurrently(lambda k: fit_kmeans(points, k, seed), [k for k in ks if k != 1])))
     parts = []
     for k in ks:
         if k == 1:
             part = matrix.agg(total_sum_of_squares(matrix, columns).alias("inertia"))
         else:
-            fit = ordered_fit(fit_kmeans(points, k, seed), columns)
+            fit = ordered_fit(fitted[k], columns)
             part = assign(matrix, fit).agg(F.coalesce(F.sum("d2"), F.lit(0.0)).alias("inertia"))
         parts.append(part.select(F.lit(k).cast("int").alias("k"), "inertia"))
     out = parts[0]
