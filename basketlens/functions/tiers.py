@@ -2,8 +2,8 @@
 
 Spend tiers are fixed right-closed money bands. Frequency tiers are quartile bins
 of a household's basket count whose edges are learned from all households; the
-edges are one small aggregate that every row reads as a scalar subquery, so no
-data is collected to the Spark driver and nothing is cross joined.
+edges are one small aggregate, run once, whose five numbers every row then reads
+as literals, so nothing is cross joined and the aggregate is not re-run per use.
 """
 
 from __future__ import annotations
@@ -45,6 +45,17 @@ def quantile_edges(df: DataFrame, column: str, quantiles=FREQUENCY_QUANTILES) ->
     return df.select(F.percentile(F.col(column).cast("double"), qs).alias("edges"))
 
 
+def frequency_edges(df: DataFrame, column: str = "basket_count",
+                    quantiles=FREQUENCY_QUANTILES) -> list[Column]:
+    """The quantile edges of ``column`` over all rows of ``df`` as literal columns
+    (NULL when ``df`` is empty). The aggregate runs once; its result is a fixed
+    handful of numbers, so only they reach the Spark driver."""
+    values = quantile_edges(df, column, quantiles).first()["edges"]
+    if values is None:
+        values = [None] * len(quantiles)
+    return [F.lit(v).cast("double") for v in values]
+
+
 def tier_from_edges(value: Column, edges: Column, labels=FREQUENCY_LABELS) -> Column:
     """Label of the first bin that contains ``value``.
 

@@ -9,6 +9,7 @@ assignment is one projection with no join, no shuffle and no Python per row.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,7 +27,14 @@ HH = "household_id"
 MAX_ITER = 300
 
 # Independent K-Means fits (seeded starts, elbow values of k) run at once.
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 8
+
+# Convergence tolerance of the elbow fits: the usual relative default of 1e-4,
+# on z-scored features where it is also absolute.
+ELBOW_TOL = 1e-4
+
+# Point vectors per partition of the cached K-Means input.
+POINTS_PER_PARTITION = 200_000
 
 # Persona names in the order they are given, and the cluster mean each one ranks
 # highest on; clusters left over get the last name.
@@ -54,18 +62,23 @@ def point_vectors(matrix: DataFrame, columns, id_col: str = HH) -> DataFrame:
                                 handleInvalid="error")
     points = materialize(assembler.transform(matrix.select(id_col, *columns))
                          .select(id_col, "features"))
+    # Each Lloyd iteration is one job with a task per partition; size partitions
+    # by rows so that small matrices do not pay for many near-empty tasks.
+    wanted = max(1, math.ceil(points.count() / POINTS_PER_PARTITION))
+    if wanted < points.rdd.getNumPartitions():
+        points = points.coalesce(wanted)
     return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int, starts: int = 1,
-               max_iter: int = MAX_ITER) -> list[list[float]]:
+               max_iter: int = MAX_ITER, tol: float = 0.0) -> list[list[float]]:
     """Centroids of the lowest-cost of ``starts`` fits seeded ``seed, seed+1, ...``.
 
-    Each fit iterates until no centroid moves (tolerance 0) or ``max_iter``, so the
-    centroids are the means of the points nearest to them.
+    Each fit iterates until no centroid moves more than ``tol`` or ``max_iter``;
+    with the default 0 the centroids are the means of the points nearest to them.
     """
     def one(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||",
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, initMode="k-means||",
                        featuresCol="features", predictionCol="_cluster").fit(points)
         return model.summary.trainingCost, i, [list(map(float, c)) for c in model.clusterCenters()]
 
@@ -141,12 +154,15 @@ def total_sum_of_squares(matrix: DataFrame, columns) -> Column:
                 * F.count(F.col(c)) for c in columns), F.lit(0.0))
 
 
-def elbow_curve(matrix: DataFrame, columns, ks=range(1, 11), seed: int = 37) -> DataFrame:
+def elbow_curve(matrix: DataFrame, columns, ks=range(1, 11), seed: int = 37,
+                tol: float = ELBOW_TOL) -> DataFrame:
     """(k, inertia) per k: the cost of a seeded fit recomputed from its centroids;
-    k = 1 is the exact one-cluster cost."""
+    k = 1 is the exact one-cluster cost. The fits only chart the cost against k, so
+    they stop once no centroid moves more than ``tol``."""
     points = point_vectors(matrix, columns)
     fitted = dict(zip([k for k in ks if k != 1],
-                      concurrently(lambda k: fit_kmeans(points, k, seed), [k for k in ks if k != 1])))
+                      concurrently(lambda k: fit_kmeans(points, k, seed, tol=tol),
+                                   [k for k in ks if k != 1])))
     parts = []
     for k in ks:
         if k == 1:
@@ -163,15 +179,16 @@ def elbow_curve(matrix: DataFrame, columns, ks=range(1, 11), seed: int = 37) ->
 
 def centroids_from_rows(matrix: DataFrame, columns, n: int, order: str = HH):
     """``coordinate(j, i)`` over the vectors of the ``n`` lowest ``order`` rows,
-    numbered 0.. in that order: a scalar subquery of at most ``n`` small arrays,
-    NULL for a centroid beyond the rows of ``matrix``."""
-    firsts = matrix.orderBy(order).limit(n).select(
-        F.struct(F.col(order).alias("_o"),
-                 F.array(*[F.col(c).cast("double") for c in columns]).alias("v")).alias("s"))
-    vectors = firsts.select(F.array_sort(F.collect_list("s"))).scalar()
+    numbered 0.. in that order, NULL for a centroid beyond the rows of ``matrix``.
+    The rows come from a distributed top-n; at most ``n`` vectors reach the Spark
+    driver and return to every row as literals."""
+    firsts = (matrix.orderBy(order).limit(n)
+              .select(order, *[F.col(c).cast("double") for c in columns]).collect())
+    vectors = [list(r)[1:] for r in sorted(firsts, key=lambda r: r[0])]
 
     def coordinate(j: int, i: int) -> Column:
-        return F.get(F.get(vectors, j)["v"], i)
+        value = vectors[j][i] if j < len(vectors) else None
+        return F.lit(value).cast("double")
     return coordinate
 
 

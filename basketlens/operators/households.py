@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import discount_ratio
-from basketlens.functions.tiers import (overall_segment, quantile_edges, spend_segment,
+from basketlens.functions.tiers import (frequency_edges, overall_segment, spend_segment,
                                        tier_from_edges)
 from basketlens.session import materialize
 from basketlens.sources.tables import DEMOGRAPHIC_COLUMNS
@@ -81,9 +81,9 @@ def with_tiers(summary: DataFrame) -> DataFrame:
     """Add spend tier, frequency tier and the combined label to a household summary.
 
     The frequency edges are the quartiles of basket_count over all rows of
-    ``summary``; they arrive at every row as a scalar subquery.
+    ``summary``, computed once and read by every row as literals.
     """
-    edges = quantile_edges(summary, "basket_count").scalar()
+    edges = frequency_edges(summary, "basket_count")
     seg = spend_segment(F.col("total_sales_dec"))
     freq = tier_from_edges(F.col("basket_count"), edges)
     return (summary.withColumn("segment", seg)

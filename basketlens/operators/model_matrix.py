@@ -1,7 +1,7 @@
 """The household model matrix: scaler moments, one-hot levels and z-scored features.
 
 The matrix is a pure projection of the household feature table: the scaler's
-moments are one aggregate that reaches every row as a scalar subquery, and the
+moments are one aggregate, run once, whose numbers every row reads as literals; the
 one-hot columns compare each row with a level list whose size is bounded by the
 number of distinct demographic values (checked), never by the number of rows.
 """
@@ -57,14 +57,16 @@ def feature_moments(features: DataFrame, columns=NUMERIC_FEATURES) -> DataFrame:
 
 
 def moments_struct(features: DataFrame, columns) -> Column:
-    """A scalar-subquery struct with ``<c>_mean`` and ``<c>_std`` per column,
-    computed once over all rows of ``features``."""
+    """A literal struct with ``<c>_mean`` and ``<c>_std`` per column, computed by
+    one aggregate over all rows of ``features``; two numbers per column reach the
+    Spark driver. Fails on an infinite value, naming the column."""
     fields = []
     for c in columns:
         x = F.col(c).cast("double")
         fields += [_finite_or_fail(F.avg(x), c, c).alias(f"{c}_mean"),
                    _finite_or_fail(F.stddev_pop(x), c, c).alias(f"{c}_std")]
-    return features.select(F.struct(*fields).alias("m")).scalar()
+    row = features.select(*fields).first()
+    return F.struct(*[F.lit(row[f]).cast("double").alias(f) for f in row.__fields__])
 
 
 def zscore(column: str, moments: Column) -> Column:

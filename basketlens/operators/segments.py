@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.tiers import FREQUENCY_LABELS, SPEND_LABELS, quantile_edges, tier_from_edges
+from basketlens.functions.tiers import (FREQUENCY_LABELS, SPEND_LABELS, frequency_edges,
+                                       tier_from_edges)
 
 
 def label_counts(df: DataFrame, column: str, labels, kind: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def frequency_tier_edges(summary: DataFrame) -> DataFrame:
 
     ``summary`` has one row per household with ``basket_count``.
     """
-    edges = quantile_edges(summary, "basket_count").scalar()
+    edges = frequency_edges(summary, "basket_count")
     tiered = summary.select(tier_from_edges(F.col("basket_count"), edges).alias("tier"))
     counts = tiered.agg(*[F.count_if(F.col("tier") == lab).alias(f"_n{i}")
                           for i, lab in enumerate(FREQUENCY_LABELS)])
