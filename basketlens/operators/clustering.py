@@ -154,27 +154,37 @@ def total_sum_of_squares(matrix: DataFrame, columns) -> Column:
                 * F.count(F.col(c)) for c in columns), F.lit(0.0))
 
 
+def nearest_d2(point: Column, centroids) -> Column:
+    """Squared distance from ``point`` (an array<double> column) to the nearest of
+    ``centroids`` (a list of coordinate lists), as one compact array expression
+    whose size grows with k, not with k times the number of columns."""
+    cents = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centroids])
+
+    def d2(c: Column) -> Column:
+        return F.aggregate(F.zip_with(point, c, lambda a, b: (a - b) * (a - b)),
+                           F.lit(0.0), lambda acc, x: acc + x)
+    return F.array_min(F.transform(cents, d2))
+
+
 def elbow_curve(matrix: DataFrame, columns, ks=range(1, 11), seed: int = 37,
                 tol: float = ELBOW_TOL) -> DataFrame:
     """(k, inertia) per k: the cost of a seeded fit recomputed from its centroids;
     k = 1 is the exact one-cluster cost. The fits only chart the cost against k, so
-    they stop once no centroid moves more than ``tol``."""
+    they stop once no centroid moves more than ``tol``. All costs come from one
+    aggregate, a single pass over the matrix."""
+    ks = list(ks)
+    fit_ks = [k for k in ks if k != 1]
     points = point_vectors(matrix, columns)
-    fitted = dict(zip([k for k in ks if k != 1],
-                      concurrently(lambda k: fit_kmeans(points, k, seed, tol=tol),
-                                   [k for k in ks if k != 1])))
-    parts = []
-    for k in ks:
-        if k == 1:
-            part = matrix.agg(total_sum_of_squares(matrix, columns).alias("inertia"))
-        else:
-            fit = ordered_fit(fitted[k], columns)
-            part = assign(matrix, fit).agg(F.coalesce(F.sum("d2"), F.lit(0.0)).alias("inertia"))
-        parts.append(part.select(F.lit(k).cast("int").alias("k"), "inertia"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("k")
+    fitted = dict(zip(fit_ks, concurrently(lambda k: fit_kmeans(points, k, seed, tol=tol),
+                                           fit_ks)))
+    point = F.array(*[F.col(c).cast("double") for c in columns])
+    costs = {k: (total_sum_of_squares(matrix, columns) if k == 1 else
+                 F.coalesce(F.sum(nearest_d2(point, ordered_fit(fitted[k], columns).centroids)),
+                            F.lit(0.0)))
+             for k in ks}
+    row = F.array(*[F.struct(F.lit(k).cast("int").alias("k"), costs[k].alias("inertia"))
+                    for k in ks])
+    return matrix.agg(row.alias("_costs")).select(F.inline("_costs")).orderBy("k")
 
 
 def centroids_from_rows(matrix: DataFrame, columns, n: int, order: str = HH):
