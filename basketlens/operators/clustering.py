@@ -27,7 +27,7 @@ HH = "household_id"
 MAX_ITER = 300
 
 # Independent K-Means fits (seeded starts, elbow values of k) run at once.
-CONCURRENT_FITS = 8
+CONCURRENT_FITS = 10
 
 # Convergence tolerance of the elbow fits: the usual relative default of 1e-4,
 # on z-scored features where it is also absolute.
