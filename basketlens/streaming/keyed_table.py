@@ -4,8 +4,7 @@ Rows live in hash buckets of a bucket key. A batch rewrites only the buckets its
 changes touch, as a new version folder ``data/version=<v>/bucket=<b>``, and then
 commits by writing one small commit table ``commits/version=<v>`` that names
 those buckets. The current table is, per bucket, the data of the highest
-committed version, selected with a broadcast join on the two partition columns
-(so the scan prunes every other folder).
+committed version; only those folders are read.
 
 A stream's micro-batch id is the version. A batch replayed after a failure
 either finds its commit already written (and does nothing) or overwrites its own
@@ -74,16 +73,20 @@ class KeyedTable:
         return self.commits().agg(F.max("version")).first()[0]
 
     def current(self) -> DataFrame:
-        """The table as of its last commit, with a ``bucket`` column."""
-        latest = self.commits().groupBy("bucket").agg(F.max("version").alias("version"))
-        data = self._read(self.data_dir)
-        if data is None:
+        """The table as of its last commit, with a ``bucket`` column.
+
+        The latest committed version of each bucket (at most ``buckets`` pairs)
+        names the folders to read, so older versions are neither listed nor read."""
+        latest = (self.commits().groupBy("bucket").agg(F.max("version").alias("version"))
+                  .collect())
+        if not latest:
             return self.spark.createDataFrame([], self.schema).withColumn(
                 "bucket", F.lit(None).cast("int"))
-        data = data.withColumn("bucket", F.col("bucket").cast("int")).withColumn(
-            "version", F.col("version").cast("bigint"))
-        return (data.join(F.broadcast(latest), ["bucket", "version"], "inner")
-                .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], "bucket"))
+        paths = [os.path.join(self.data_dir, f"version={r.version}", f"bucket={r.bucket}")
+                 for r in sorted(latest)]
+        data = self.spark.read.option("basePath", self.data_dir).parquet(*paths)
+        return data.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+                           F.col("bucket").cast("int"))
 
     def rows(self) -> DataFrame:
         """The table as of its last commit."""
