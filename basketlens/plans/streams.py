@@ -16,6 +16,10 @@ from basketlens.session import new_run_dir
 from basketlens.streaming.incremental import (HouseholdState, stream_path, update_baskets,
                                               update_customer_features)
 
+# Most files one micro-batch reads, so a large backlog is applied in bounded
+# batches, each committed before the next starts.
+FILES_PER_BATCH = 1000
+
 
 def _state(spark: SparkSession, job: str) -> HouseholdState:
     return HouseholdState(spark, new_run_dir(spark, job))
@@ -24,14 +28,14 @@ def _state(spark: SparkSession, job: str) -> HouseholdState:
 def streaming_basket_fact(spark: SparkSession, root: str) -> DataFrame:
     """basket_fact kept by upserting each micro-batch of lines into a keyed table."""
     state = _state(spark, "streaming_basket_fact")
-    update_baskets(state, stream_path(root, "transaction_data"))
+    update_baskets(state, stream_path(root, "transaction_data"), FILES_PER_BATCH)
     return state.basket_fact()
 
 
 def streaming_household_spend(spark: SparkSession, root: str) -> DataFrame:
     """Running spend, distinct baskets and last day per household from streamed lines."""
     state = _state(spark, "streaming_household_spend")
-    update_baskets(state, stream_path(root, "transaction_data"))
+    update_baskets(state, stream_path(root, "transaction_data"), FILES_PER_BATCH)
     return state.household_spend()
 
 
@@ -41,5 +45,5 @@ def incremental_customer_features(spark: SparkSession, root: str) -> DataFrame:
     state = _state(spark, "incremental_customer_features")
     update_customer_features(state, stream_path(root, "transaction_data"),
                              stream_path(root, "coupon_redempt"),
-                             stream_path(root, "hh_demographic"))
+                             stream_path(root, "hh_demographic"), FILES_PER_BATCH)
     return state.customer_features()
