@@ -49,10 +49,10 @@ class KeyedTable:
         """The bucket of a key value."""
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
+        """The Parquet table at ``path``, or None where nothing was written yet."""
         try:
-            reader = self.spark.read
-            return reader.parquet(path)
+            return self.spark.read.parquet(path)
         except AnalysisException as err:
             if is_missing_path(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
