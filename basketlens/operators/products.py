@@ -95,3 +95,35 @@ def enriched_lines(lines: DataFrame, tiers: DataFrame, products: DataFrame) -> D
     out = (lines.join(tiers.select("household_id", "segment"), "household_id", "left")
            .join(bounded_broadcast(products), "product_id", "left"))
     return out.select(*lines.columns, "segment", *prod_cols)
+
+
+def department_coupon_sales(lines: DataFrame, tiers: DataFrame,
+                            products: DataFrame, labels=SPEND_LABELS) -> DataFrame:
+    """Per department and spend tier, sales of lines bought with a coupon discount
+    (``coupon_disc`` not 0) beside sales of the other lines, and the coupon share.
+
+    Rows are every non-NULL department found on some line crossed with every
+    tier, with 0 for empty pairs; the share is NULL where the pair has no sales.
+    Lines are summed to (household, product) first, so both joins see one row
+    per pair.
+    """
+    with_coupon = F.coalesce(F.col("coupon_disc"), F.lit(0)) != 0
+    hp = (lines.where(F.col("product_id").isNotNull())
+          .groupBy("household_id", "product_id")
+          .agg(F.sum(F.when(with_coupon, F.col("sales_value"))).alias("coupon"),
+               F.sum(F.when(~with_coupon, F.col("sales_value"))).alias("other"))
+          .join(tiers, "household_id", "left"))
+    dept = bounded_broadcast(products.select("product_id", "department")
+                             .where(F.col("department").isNotNull()))
+    sums = hp.join(dept, "product_id", "inner").groupBy("department").agg(*[
+        F.coalesce(F.sum(F.when(F.col("segment") == lab, F.col(side))), F.lit(0))
+        .cast("double").alias(f"_{side}{i}")
+        for i, lab in enumerate(labels) for side in ("coupon", "other")])
+    pairs = F.array(*[F.struct(F.lit(lab).alias("segment"),
+                               F.col(f"_coupon{i}").alias("coupon_sales"),
+                               F.col(f"_other{i}").alias("other_sales"))
+                      for i, lab in enumerate(labels)])
+    out = sums.select("department", F.inline(pairs))
+    total = F.col("coupon_sales") + F.col("other_sales")
+    return out.withColumn("coupon_share",
+                          F.when(total != 0, F.col("coupon_sales") / total))

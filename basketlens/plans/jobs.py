@@ -101,6 +101,13 @@ def product_segment_sales(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, out, "top_products_by_segment")
 
 
+def department_coupon_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and spend tier, sales bought with a coupon discount beside
+    the other sales and the coupon share: where coupons move spend, by tier."""
+    return products.department_coupon_sales(_lines(spark, root), _spend_tiers(spark, root),
+                                            load_table(spark, root, "product"))
+
+
 def top_departments(spark: SparkSession, root: str) -> DataFrame:
     """The ten departments where VIP households spend most."""
     return products.top_departments(_lines(spark, root), _spend_tiers(spark, root),
