@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,48 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]],
     return df.mapInArrow(run, schema)
 
 
+def map_groups(df: DataFrame, keys: list[str], rows_of: Callable[[pa.Table], Iterable[tuple]],
+               schema: str) -> DataFrame:
+    """Bring the rows of each key together, sorted, and apply ``rows_of`` to each group.
+
+    A task reads its groups one after another and holds one at a time, so many small
+    groups cost little; the caller keeps groups small enough for a task's memory.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def result(parts):
+        columns = list(zip(*rows_of(pa.Table.from_batches(parts))))
+        if columns:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    def run(batches):
+        held, last = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            values = [batch.column(batch.schema.get_field_index(k)).to_numpy(zero_copy_only=False)
+                      for k in keys]
+            new = np.zeros(batch.num_rows, bool)
+            for v in values:
+                new[1:] |= v[1:] != v[:-1]
+            starts = np.flatnonzero(new).tolist()
+            if held and last != tuple(v[0] for v in values):
+                yield from result(held)
+                held = []
+            at = 0
+            for start in starts:
+                held.append(batch.slice(at, start - at))
+                yield from result(held)
+                held, at = [], start
+            held.append(batch.slice(at))
+            last = tuple(v[-1] for v in values)
+        if held:
+            yield from result(held)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def text_bytes(df: DataFrame, column: str = "text") -> int:
     """Total UTF-8 bytes of a text column; it sizes partitions and buckets."""
     total = df.agg(F.sum(F.octet_length(column)).alias("n")).first()["n"]
