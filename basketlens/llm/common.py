@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,9 +63,10 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]],
     return df.mapInArrow(run, schema)
 
 
-def map_groups(df: DataFrame, keys: list[str], rows_of: Callable[[pa.Table], Iterable[tuple]],
+def map_groups(df: DataFrame, keys: list[str], rows_of: Callable[[pa.Table], Iterable[tuple] | dict],
                schema: str) -> DataFrame:
-    """Bring the rows of each key together, sorted, and apply ``rows_of`` to each group.
+    """Bring the rows of each key together, sorted, and apply ``rows_of`` to each group;
+    it returns rows as tuples or a dict of whole columns.
 
     A task reads its groups one after another and holds one at a time, so many small
     groups cost little; the caller keeps groups small enough for a task's memory.
@@ -73,7 +74,12 @@ def map_groups(df: DataFrame, keys: list[str], rows_of: Callable[[pa.Table], Ite
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def result(parts):
-        columns = list(zip(*rows_of(pa.Table.from_batches(parts))))
+        got = rows_of(pa.Table.from_batches(parts))
+        if isinstance(got, dict):  # whole columns
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(got[f.name], type=f.type) for f in arrow], schema=arrow)
+            return
+        columns = list(zip(*got))
         if columns:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
@@ -105,6 +111,20 @@ def map_groups(df: DataFrame, keys: list[str], rows_of: Callable[[pa.Table], Ite
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def block_cells(df: DataFrame, key: str, size: Column, limit: int) -> DataFrame:
+    """Split groups for pairwise work: a group whose ``size`` adds up to more than ``limit``
+    is dealt into blocks by ``id``, and each pair of blocks becomes a cell of its own.
+    Adds ``block``, ``low`` and ``high``; ``(key, low, high)`` names the cell."""
+    large = cut(df.groupBy(key).agg(F.sum(size).alias("total")).where(F.col("total") > limit)
+                .select(key, F.ceil(F.col("total") / limit).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (df.join(large, key, "left")
+            .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("blocks", "other"))
+
+
 def text_bytes(df: DataFrame, column: str = "text") -> int:
     """Total UTF-8 bytes of a text column; it sizes partitions and buckets."""
     total = df.agg(F.sum(F.octet_length(column)).alias("n")).first()["n"]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import cut, map_groups, map_rows, read_table
+from basketlens.llm.common import block_cells, cut, map_groups, map_rows, read_table
 from basketlens.llm.components import components
 
 SIMILARITY = 0.95
@@ -26,7 +26,7 @@ VECTORS_PER_CAP = 8
 # A cap with more vectors than this is compared in pairs of blocks, in separate tasks.
 BLOCK = 1500
 
-ROWS = "cap long, vec_id long, weight long, unit binary, caps binary"
+ROWS = "cap long, id long, weight long, unit binary, caps binary"
 
 
 class ProductCode:
@@ -73,7 +73,7 @@ def _links(table: pa.Table):
         return
     cap = table.column("cap")[0].as_py()
     crossing = table.column("low")[0].as_py() != table.column("high")[0].as_py()
-    ids, weight, block = (table.column(c).to_numpy() for c in ("vec_id", "weight", "block"))
+    ids, weight, block = (table.column(c).to_numpy() for c in ("id", "weight", "block"))
     units = np.stack([np.frombuffer(v.as_py()) for v in table.column("unit")])
     near = np.triu(units @ units.T >= SIMILARITY, 1)
     if crossing:
@@ -134,14 +134,7 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
 
     held = map_rows(classes.where(F.size("embedding") == dims).select("vec_id", "weight", "embedding"),
                     start, ROWS)
-    large = (held.groupBy("cap").count().where(F.col("count") > BLOCK)
-             .select("cap", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    n_blocks = F.coalesce("blocks", F.lit(1))
-    cells = (held.join(cut(large), "cap", "left")
-             .withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-             .drop("blocks", "other"))
+    cells = block_cells(held, "cap", F.lit(1), BLOCK)
     links = cut(map_groups(cells, ["cap", "low", "high"], _links, "a long, b long, links long"))
     found = components(links.select("a", "b")).withColumnRenamed("node", "vec_id")
     totals = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
