@@ -52,11 +52,13 @@ class ProductCode:
         """Numbers of all caps that hold the vector, in order."""
         scores = [unit[part] @ words for part, words in self.words]
         rest = np.cumsum([s.max() for s in scores[::-1]])[::-1]
+        # In few dimensions no cap may be that close; then the closest ones count.
+        least = min(self.least, 0.95 * rest[0])
         codes, sums = np.zeros(1, np.int64), np.zeros(1)
         for i, s in enumerate(scores):
             ahead = rest[i + 1] if i + 1 < len(scores) else 0.0
             both = sums[:, None] + s[None, :]
-            row, word = np.nonzero(both >= self.least - ahead)
+            row, word = np.nonzero(both >= least - ahead)
             codes, sums = codes[row] * self.size + word, both[row, word]
         return np.sort(codes)
 

@@ -131,17 +131,17 @@ def secret_scan(docs: DataFrame, findings: DataFrame | None = None, path: str |
 def redact(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """``docs`` with each secret replaced by a placeholder; all else stays as it is."""
     places = (scanned.where("is_secret").groupBy("doc_id", "text_hash")
-              .agg(F.collect_set("place").alias("secret_places"))
-              .select(F.col("doc_id").alias("secret_doc"), F.col("text_hash").alias("secret_hash"), "secret_places"))
-    joined = docs.join(places, docs["doc_id"].eqNullSafe(F.col("secret_doc"))
-                       & (F.xxhash64(docs["text"]) == F.col("secret_hash")), "left")
-    found = F.regexp_extract_all(docs["text"], F.lit(CANDIDATE), F.lit(0))
-    shown = F.transform(found, lambda v, i: F.when(
-        F.array_contains("secret_places", i), F.lit(PLACEHOLDER)).otherwise(v))
-    text = F.array_join(F.zip_with(F.split(docs["text"], CANDIDATE, -1), shown, lambda gap, v: F.concat(
+              .agg(F.collect_set("place").alias("places")))
+    text = F.col("row.text")
+    shown = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda v, i: F.when(
+        F.array_contains("places", i), F.lit(PLACEHOLDER)).otherwise(v))
+    clean = F.array_join(F.zip_with(F.split(text, CANDIDATE, -1), shown, lambda gap, v: F.concat(
         gap, F.coalesce(v, F.lit("")))), "")
-    clean = F.when(F.col("secret_places").isNull(), docs["text"]).otherwise(text)
-    return joined.select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    clean = F.when(F.col("places").isNull(), text).otherwise(clean)
+    return (docs.select(F.struct("*").alias("row"))
+            .join(places, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+                  & (F.xxhash64(text) == F.col("text_hash")), "left")
+            .select(*[(clean if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns]))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -362,12 +362,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, all other columns as they
     are. Bytes of a character that a cut has parted go too."""
-    cleaned = remove_repeats(docs).select(
-        F.col("doc_id").alias("cleaned_id"), "n_removed", F.col("kept").alias("kept_bytes"))
-    readable = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "\uFFFD", "")
-    return (docs.join(cleaned, docs["doc_id"] == F.col("cleaned_id"), "left")
-            .select(*[F.when(F.col("n_removed") > 0, readable).otherwise(docs[c]).alias(c)
-                      if c == "text" else docs[c] for c in docs.columns]))
+    readable = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
+    text = F.when(F.col("n_removed") > 0, readable).otherwise(F.col("row.text"))
+    return (docs.select(F.struct("*").alias("row"))
+            .join(remove_repeats(docs), F.col("row.doc_id") == F.col("doc_id"), "left")
+            .select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns]))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
