@@ -52,7 +52,9 @@ def window_anchors(data: np.ndarray) -> np.ndarray:
     while width * 2 <= span:
         h = np.minimum(h[:-width], h[width:])
         width *= 2
-    return np.minimum(h[:len(h) - (span - width)], h[span - width:]) if width < span else h
+    if width < span:
+        h = np.minimum(h[:len(h) - (span - width)], h[span - width:])
+    return h * _FACTORS[2]  # the smallest hashes are all low; this spreads them over the buckets
 
 
 class Chunk:
