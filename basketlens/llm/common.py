@@ -13,34 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketlens.session import checkpoint_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under the folder ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _shared_root(spark: SparkSession) -> str:
-    """The folder all executors share: the session's checkpoint folder."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
-
-
 def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so that later
     uses neither repeat its work nor depend on the executors that did it."""
-    _shared_root(df.sparkSession)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a new Parquet table in the shared folder and read back.
     Smaller than a checkpoint for wide rows, and columns can be read alone."""
-    path = os.path.join(_shared_root(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
