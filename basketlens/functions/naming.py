@@ -1,12 +1,10 @@
-"""Header normalisation, key conforming and column selection helpers."""
+"""Header normalisation, key conforming."""
 
 from __future__ import annotations
 
 import re
-import warnings
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType
 
 # Raw key names as the source delivers them, and their conformed names.
 KEY_RENAMES = {"household_key": "household_id", "campaign": "campaign_id"}
@@ -53,20 +51,3 @@ def conform_keys(df: DataFrame, renames: dict[str, str] | None = None) -> DataFr
 def conform(df: DataFrame) -> DataFrame:
     """Normalise headers, then conform key names."""
     return conform_keys(normalize_columns(df))
-
-
-def select_by_type(df: DataFrame, kind: str, exclude: tuple[str, ...] = ()) -> list[str]:
-    """Names of the text (``kind='string'``) or numeric (``kind='numeric'``)
-    columns of ``df`` in schema order, less ``exclude``."""
-    wanted = {"string": StringType, "numeric": NumericType}[kind]
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, wanted) and f.name not in exclude]
-
-
-def select_existing(df: DataFrame, names: list[str]) -> list[str]:
-    """The requested names that exist in ``df``, in request order; warns about the rest."""
-    present = [c for c in names if c in df.columns]
-    missing = [c for c in names if c not in df.columns]
-    if missing:
-        warnings.warn(f"columns not found and skipped: {missing}", stacklevel=2)
-    return present

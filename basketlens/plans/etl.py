@@ -14,7 +14,6 @@ folder gives the same tables. Row counts are taken from the written files.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,6 @@ from basketlens.session import new_run_dir
 from basketlens.sources.files import read_with_fallback, write_table
 from basketlens.sources.tables import RAW_TABLES, load_table, require_columns
 
-log = logging.getLogger(__name__)
-
 # The derived tables, in the order they are written.
 DERIVED_TABLES: tuple[str, ...] = (
     "basket_fact", "customer_features", "segment_profile",
@@ -51,15 +48,15 @@ def _write(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataF
     return spark.read.parquet(path)
 
 
-def process_datasets(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Read the raw tables under ``root``, write the eight processed and five
+def process_datasets(spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Read the raw tables (Parquet or CSV) under ``root``, write the eight processed and five
     derived tables under ``out_dir``, and return one row per written table:
     table_name, rows, columns.
 
     Fails naming the table and column when a column the job uses is missing.
-    Logs households per spend and frequency tier.
+    Prints the households per spend and frequency tier.
     """
-    conformed = {name: load_table(spark, root, name) for name in RAW_TABLES}
+    conformed = {name: load_table(spark, root, name, fmt) for name in RAW_TABLES}
     for name, cols in USED_COLUMNS.items():
         require_columns(conformed[name], name, cols)
 
@@ -88,7 +85,7 @@ def process_datasets(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         "top_products_by_segment")
 
     for row in segments.segment_counts(features).collect():
-        log.info("%s %s: %d households", row["kind"], row["label"], row["households"])
+        print(f"{row['kind']} {row['label']}: {row['households']} households")
 
     shapes = [(name, df.count(), len(df.columns)) for name, df in written.items()]
     return spark.createDataFrame(shapes, "table_name string, rows bigint, columns int")
@@ -115,10 +112,3 @@ def read_with_fallback_job(spark: SparkSession, root: str) -> DataFrame:
     write_table(lines, os.path.join(out_dir, "written", name), mode="overwrite")
     return read_processed(spark, name, os.path.join(out_dir, "absent"),
                           os.path.join(out_dir, "written"))
-
-
-def tier_counts(spark: SparkSession, features_path: str) -> DataFrame:
-    """Households per spend and frequency tier of a written feature table."""
-    return segments.segment_counts(spark.read.parquet(features_path)
-                                   .select("segment", "frequency_segment"))
-

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import (baskets, behaviour, calendar_rfm, distributions, households,
                                   products, quality, segments)
-from basketlens.session import materialize, new_run_dir, work_dir
+from basketlens.session import materialize, new_run_dir
 from basketlens.sources.files import write_table
 from basketlens.sources.tables import RAW_TABLES, load_table
 
@@ -24,19 +24,8 @@ def _lines(spark, root):
     return load_table(spark, root, "transaction_data")
 
 
-def _has_work_dir(spark: SparkSession) -> bool:
-    try:
-        work_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def publish(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` under a fresh run folder of ``job`` and return it as read back;
-    without a configured work folder, return ``df`` itself."""
-    if not _has_work_dir(spark):
-        return df
+    """Write ``df`` under a fresh run folder of ``job`` and return it as read back."""
     path = os.path.join(new_run_dir(spark, job), job)
     write_table(df, path)
     return spark.read.parquet(path)

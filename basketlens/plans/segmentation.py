@@ -3,8 +3,8 @@
 Each job takes ``(spark, root)`` like :mod:`basketlens.plans.jobs`. The household
 feature table is checkpointed once per job and every matrix column is a
 projection of it, so clusters are attached to households without any join.
-A K-Means solution is a handful of centroids; once fitted for a folder in a
-session it is kept and reused by the jobs that score or report on it.
+A K-Means solution is a handful of centroids. Each job fits anew unless it gets the
+path of a saved fit.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ ELBOW_SEED = 37
 # Numeric calendar features the calendar segmentation scales and clusters.
 CALENDAR_NUMERICS: tuple[str, ...] = ("frequency", "monetary", "recency", "coupon_uses")
 
-_FITS: dict[tuple, clustering.Fit] = {}
-
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
     return materialize(features_frame(spark, root))
@@ -57,13 +55,9 @@ def _as_written_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[
     return materialize(wide), cols
 
 
-def _fit(spark, root, variant, wide, cols, starts=STARTS, seed=SEED) -> clustering.Fit:
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), variant)
-    if key not in _FITS:
-        points = clustering.point_vectors(wide, cols)
-        _FITS[key] = clustering.ordered_fit(
-            clustering.fit_kmeans(points, K, seed, starts=starts), cols)
-    return _FITS[key]
+def _fit(wide: DataFrame, cols: list[str], starts: int = STARTS) -> clustering.Fit:
+    points = clustering.point_vectors(wide, cols)
+    return clustering.ordered_fit(clustering.fit_kmeans(points, K, SEED, starts=starts), cols)
 
 
 def feature_moments(spark: SparkSession, root: str) -> DataFrame:
@@ -91,22 +85,22 @@ def model_ready_features_as_written(spark: SparkSession, root: str) -> DataFrame
     return publish(spark, matrix, "model_ready_features")
 
 
-def kmeans_fit(spark: SparkSession, root: str) -> DataFrame:
+def kmeans_fit(spark: SparkSession, root: str, fit_path: str | None = None) -> DataFrame:
     """Five-cluster K-Means, best of ten seeded starts, as numbered centroids with
-    their households and within-cluster cost; saves the centroids with the
-    matrix column order for later scoring."""
+    their households and within-cluster cost; saves the centroids with the matrix
+    column order under ``fit_path``, else in a new run folder, for later scoring."""
     wide, cols = _matrix(spark, root)
-    fit = _fit(spark, root, "model", wide, cols)
-    save_fit(spark, fit, "kmeans_centroids")
+    fit = _fit(wide, cols)
+    save_fit(spark, fit, fit_path or os.path.join(new_run_dir(spark, "kmeans_fit"), "centroids"))
     return clustering.fit_summary(wide, fit)
 
 
-def save_fit(spark: SparkSession, fit: clustering.Fit, job: str) -> DataFrame:
-    """Write centroids and column order as one table; return it."""
+def save_fit(spark: SparkSession, fit: clustering.Fit, path: str) -> None:
+    """Write centroids and column order as one table."""
     df = spark.createDataFrame(
         [(i, list(c), list(fit.columns)) for i, c in enumerate(fit.centroids)],
         "cluster INT, centroid ARRAY<DOUBLE>, feature_columns ARRAY<STRING>")
-    return publish(spark, df, job)
+    write_table(df, path)
 
 
 def load_fit(spark: SparkSession, path: str) -> clustering.Fit:
@@ -115,10 +109,11 @@ def load_fit(spark: SparkSession, path: str) -> clustering.Fit:
     return clustering.Fit(tuple(tuple(r.centroid) for r in rows), tuple(rows[0].feature_columns))
 
 
-def segments_frame(spark: SparkSession, root: str) -> DataFrame:
-    """customer_features with the learned cluster of each household."""
+def segments_frame(spark: SparkSession, root: str, fit_path: str | None = None) -> DataFrame:
+    """customer_features with the cluster of each household, learned from these
+    households or by the saved fit under ``fit_path``."""
     wide, cols = _matrix(spark, root)
-    fit = _fit(spark, root, "model", wide, cols)
+    fit = load_fit(spark, fit_path) if fit_path else _fit(wide, cols)
     return clustering.assign(wide, fit, keep=CUSTOMER_FEATURE_COLUMNS).drop("d2")
 
 
@@ -130,7 +125,7 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def customer_segments_as_written(spark: SparkSession, root: str) -> DataFrame:
     """customer_features plus the cluster of K-Means on the as-written matrix."""
     wide, cols = _as_written_matrix(spark, root)
-    fit = _fit(spark, root, "as_written", wide, cols)
+    fit = _fit(wide, cols)
     return clustering.assign(wide, fit, keep=CUSTOMER_FEATURE_COLUMNS).drop("d2")
 
 
@@ -222,7 +217,7 @@ def segment_mix(spark: SparkSession, root: str) -> DataFrame:
 def segment_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole report over the scored clusters: writes sizes, box statistics,
     outliers, demographic breakdown, profile and personas under one report folder
-    (when a work folder is set) and returns one row per cluster with its size,
+    and returns one row per cluster with its size,
     persona and profile."""
     scored = _scored(spark, root)
     sizes = cluster_report.cluster_sizes(scored)
@@ -233,13 +228,11 @@ def segment_report(spark: SparkSession, root: str) -> DataFrame:
              "cluster_box_outliers": cluster_report.cluster_box_outliers(scored, stats),
              "cluster_category_breakdown": cluster_report.cluster_category_breakdown(scored),
              "cluster_profile": profile, "segment_personas": personas}
-    try:
-        run = new_run_dir(spark, "segment_report")
-    except RuntimeError:
-        run = None
-    if run:
-        for name, df in parts.items():
-            write_table(df, os.path.join(run, name))
+    run = new_run_dir(spark, "segment_report")
+    for name, df in parts.items():
+        write_table(df, os.path.join(run, name))
+    sizes, personas, profile = (spark.read.parquet(os.path.join(run, name)) for name in (
+        "cluster_sizes", "segment_personas", "cluster_profile"))
     return (sizes.join(personas, "cluster", "inner").join(profile, "cluster", "inner")
             .orderBy("cluster"))
 
@@ -253,6 +246,6 @@ def calendar_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     moments = model_matrix.moments_struct(feats, CALENDAR_NUMERICS)
     wide = materialize(feats.select(HH, *[model_matrix.zscore(c, moments).alias(c)
                                           for c in CALENDAR_NUMERICS]))
-    fit = _fit(spark, root, "calendar", wide, list(CALENDAR_NUMERICS), starts=1)
+    fit = _fit(wide, list(CALENDAR_NUMERICS), starts=1)
     out = clustering.assign(wide, fit).select(HH, F.col("cluster").alias("segment"))
     return publish(spark, out, "calendar_customer_segments")

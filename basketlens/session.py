@@ -4,6 +4,7 @@ work folder, and lineage cutting."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,25 +40,28 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share, as spark.checkpoint.dir names it.
+
+    A session on a single machine gets a fresh folder if none is set; on a cluster a
+    missing setting raises.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if sc.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs: the ``basketlens.work.dir`` setting,
-    else a folder beside the session's checkpoint folder.
-
-    Raises if neither is set: a job must not fall back to a machine-local folder.
-    """
-    explicit = spark.conf.get(WORK_DIR_CONF, None)
-    if explicit:
-        return explicit
-    ckpt = checkpoint_dir(spark)
-    if ckpt:
-        return os.path.join(os.path.dirname(ckpt.rstrip("/")), "basketlens-work")
-    raise RuntimeError(
-        f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
+    else a folder beside the session's checkpoints."""
+    return spark.conf.get(WORK_DIR_CONF, None) or os.path.join(
+        os.path.dirname(checkpoint_dir(spark).rstrip("/")), "basketlens-work")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -66,9 +70,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate by a reliable checkpoint into the
-    session's shared checkpoint folder; if none is set, return ``df`` unchanged so
-    Spark recomputes it where it is reused."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    """Compute a reused intermediate once and keep it in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

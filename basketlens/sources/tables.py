@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from basketlens.functions.naming import conform
+from basketlens.functions.naming import conform_keys, normalize_columns
+from basketlens.sources.files import read_csv_typed
 
 
 def _struct(*fields) -> StructType:
@@ -70,49 +71,32 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
-def enforce_types(df: DataFrame, name: str, schema: StructType) -> DataFrame:
-    """Cast declared columns to their declared types, keep other columns as read.
-
-    Fails naming the table and column when a declared column is missing.
-    """
-    by_norm = {c: c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name not in by_norm]
-    if missing:
-        raise ValueError(f"table {name!r} lacks declared column(s) {missing}")
+def enforce_types(df: DataFrame, schema: StructType) -> DataFrame:
+    """Cast the declared columns that are there to their declared types; keep others as read."""
     casts = {f.name: F.col(f.name).cast(f.dataType) for f in schema.fields
-             if df.schema[f.name].dataType != f.dataType}
+             if f.name in df.columns and df.schema[f.name].dataType != f.dataType}
     return df.withColumns(casts) if casts else df
 
 
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared types, headers as delivered."""
+    """Read one raw table with normalised headers and its declared types.
+
+    A column that is missing is left out; jobs name those they need.
+    """
     path = table_path(root, name, fmt)
     schema = raw_schema(name)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        from basketlens.sources.files import read_csv_typed
         df = read_csv_typed(spark, path, schema)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return enforce_types(df, name, schema)
-
-
-def load_raw_tables(spark: SparkSession, root: str, names=RAW_TABLES,
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The raw tables as a name-to-DataFrame dict, headers as delivered."""
-    return {n: read_raw(spark, root, n, fmt) for n in names}
+    return enforce_types(normalize_columns(df), schema)
 
 
 def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table and conform its headers and key names."""
-    return conform(read_raw(spark, root, name, fmt))
-
-
-def load_tables(spark: SparkSession, root: str, names=RAW_TABLES,
-                fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The conformed tables as a name-to-DataFrame dict."""
-    return {n: load_table(spark, root, n, fmt) for n in names}
+    """Read one raw table and conform its key names."""
+    return conform_keys(read_raw(spark, root, name, fmt))
 
 
 def require_columns(df: DataFrame, table: str, columns) -> None:

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from basketlens.operators import clustering
@@ -91,3 +97,21 @@ def test_feature_moments_are_population_moments(spark):
         v = feats[c].astype(float)
         assert got.loc[c, "mean"] == pytest.approx(v.mean(), rel=1e-9)
         assert got.loc[c, "std"] == pytest.approx(v.std(ddof=0), rel=1e-9, abs=1e-12)
+
+
+def test_fit_follows_the_data_and_a_saved_fit_scores(spark, sf001):
+    root, scratch = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name in os.listdir(sf001):
+        if os.path.isfile(os.path.join(sf001, name)):
+            shutil.copyfile(os.path.join(sf001, name), os.path.join(root, name))
+    saved = os.path.join(scratch, "fit")
+    segmentation.kmeans_fit(spark, root, saved)
+    old = segmentation.load_fit(spark, saved)
+    lines = pq.read_table(os.path.join(root, "transaction_data.parquet"))
+    half = lines.filter(pc.less(lines["day"], 300))
+    pq.write_table(half, os.path.join(root, "transaction_data.parquet"))
+    spark.catalog.clearCache()
+    segmentation.kmeans_fit(spark, root, saved + "-2")
+    assert segmentation.load_fit(spark, saved + "-2").centroids != old.centroids
+    scored = segmentation.segments_frame(spark, sf001, saved)
+    assert scored.select("cluster").distinct().count() == len(old.centroids)

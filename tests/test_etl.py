@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from basketlens.functions.naming import normalize_name
 from basketlens.plans import etl, jobs
-from basketlens.sources.tables import RAW_TABLES
+from basketlens.sources.tables import DEMOGRAPHIC_COLUMNS, RAW_TABLES
 from conftest import data_dir
 from frames import assert_same_rows
 
@@ -70,13 +70,42 @@ def test_missing_used_column_names_table_and_column(spark):
     source = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in RAW_TABLES:
-        shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     product = pq.read_table(os.path.join(source, "product.parquet"))
     pq.write_table(product.drop(["department"]), os.path.join(root, "product.parquet"))
     with pytest.raises(ValueError, match="product.*department"):
         etl.process_datasets(spark, root, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
 
+def test_messy_headers_and_missing_unused_column(spark, processed):
+    source, _, shapes = processed
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_TABLES:
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        if name == "product":
+            table = table.drop(["curr_size_of_product"])
+        table = table.rename_columns([f" {c.upper().replace('_', ' ')}" for c in table.column_names])
+        pq.write_table(table, os.path.join(root, f"{name}.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    again = {r.table_name: (r.rows, r.columns) for r in etl.process_datasets(spark, root, out).collect()}
+    rows, columns = shapes["product_processed"]
+    assert again == shapes | {"product_processed": (rows, columns - 1)}
+
+
+def test_csv_gives_the_same_tables(spark, processed):
+    source, parquet_out, _ = processed
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_TABLES:
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.csv(
+            os.path.join(root, f"{name}.csv"), header=True)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    etl.process_datasets(spark, root, out, fmt="csv")
+    for name in ("basket_fact", "customer_features", "top_products_by_segment"):
+        # CSV has no empty texts, only missing ones, so the texts are left out.
+        a, b = (spark.read.parquet(os.path.join(o, name)).drop(*DEMOGRAPHIC_COLUMNS) for o in (parquet_out, out))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
 @pytest.mark.parametrize("raw, expected", [
     ("  Household Key ", "household_key"), ("SALES-VALUE", "sales_value"),
     ("__coupon__disc__", "coupon_disc"), ("Trans Time (hhmm)", "trans_time_hhmm")])
