@@ -36,6 +36,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def table_maker(schema: str) -> Callable[[Iterable[tuple]], pa.Table]:
+    """A function for tasks that turns rows into an Arrow table of the given Spark schema."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def make(rows):
+        columns = list(zip(*rows)) or [()] * len(arrow)
+        return pa.table([pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return make
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]],
              schema: str) -> DataFrame:
     """Map ``df`` by Arrow batch. Each task calls ``start()`` once, for what it keeps

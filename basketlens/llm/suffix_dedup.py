@@ -5,7 +5,8 @@ with a smaller id. The corpus is compared in three steps:
 
 1. Each 50-byte window has an anchor: the 16-byte string in it with the smallest hash.
    Equal windows have equal anchors, so only windows whose anchor stands in two documents
-   can repeat. Anchors, about one in nineteen bytes, are dealt into buckets and counted.
+   can repeat. Anchors, about one in nineteen bytes, are dealt into buckets and counted,
+   each once per part of the corpus.
 2. The passages around such anchors go to shards by anchor, each different passage of a
    chunk of documents once. A shard sorts its suffixes by Larsson-Sadakane refinement and
    takes common prefixes of neighbours; strings of 50 equal bytes get the smallest id.
@@ -19,15 +20,16 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import map_groups, map_rows, read_table, text_bytes
+from basketlens.llm.common import map_groups, read_table, table_maker, text_bytes
 
 LENGTH = 50
 ANCHOR = 16
-# Text that a task looks at together, text per bucket of anchors and of passages, and
-# bytes of different passages per suffix array.
+# Text per part of the corpus and text looked at together, text per bucket of anchors and
+# of passages, and bytes of different passages per suffix array.
+PART_BYTES = 4_000_000
 CHUNK_BYTES = 1_500_000
 ANCHOR_BUCKET_BYTES = 32_000_000
 PASSAGE_BUCKET_BYTES = 8_000_000
@@ -82,58 +84,62 @@ class Chunk:
         return starts[keep[starts]], ends[keep[starts]]
 
 
-def chunks(ids, texts, *more, limit: int = CHUNK_BYTES):
-    """Cut columns into parts with about ``limit`` characters of text each."""
+def chunks(ids, texts, limit: int = CHUNK_BYTES):
+    """Cut documents into runs with about ``limit`` characters of text each."""
     at, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text or "")
         if size >= limit or i + 1 == len(texts):
-            yield tuple(c[at:i + 1] for c in (ids, texts, *more))
+            yield ids[at:i + 1], texts[at:i + 1]
             at, size = i + 1, 0
 
 
-def _deal_anchors(ids, texts, bits: int):
-    """Anchors of a chunk by bucket: those of one document with its id, and those that
-    several hold once, without one, since they are known to repeat."""
-    chunk = Chunk(ids, texts)
-    if not len(chunk.anchors):
-        return
-    starts, _ = chunk.runs(np.ones(len(chunk.anchors), bool))
-    order = np.lexsort((chunk.owner[starts], chunk.anchors[starts]))
-    anchors, owner = chunk.anchors[starts][order], chunk.owner[starts][order]
-    new = np.append(True, (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]))[:len(anchors)]
-    anchors, owner = anchors[new], owner[new]
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """The low 32 bits of anchors. Within a bucket of fixed size they hardly ever meet by
+    chance, and then only cost a needless comparison."""
+    return anchors.astype(np.uint32)
+
+
+def _deal_anchors(part: int, table: pa.Table, bits: int):
+    """Anchors of one part of the corpus by bucket, each once, with a bit that says whether
+    a single document of the part holds it."""
+    every, owners, at = [], [], 0
+    for ids, texts in chunks(table.column("doc_id").to_pylist(), table.column("text").to_pylist()):
+        chunk = Chunk(ids, texts)
+        starts, _ = chunk.runs(np.ones(len(chunk.anchors), bool))
+        every.append(chunk.anchors[starts])
+        owners.append(chunk.owner[starts] + at)
+        at += len(ids)
+    anchors, owner = np.concatenate(every), np.concatenate(owners)
+    order = np.lexsort((owner, anchors))
+    anchors, owner = anchors[order], owner[order]
     first = np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)]
-    alone = first & np.append(first[1:], True)[:len(first)]
+    begins = np.flatnonzero(first)
+    # Owners are in order, so an anchor has one document if its first and last are equal.
+    alone = owner[begins] == owner[np.append(begins[1:], len(anchors))[:len(begins)] - 1]
+    anchors = anchors[first]
     bucket = (anchors >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(anchors), np.int64)
-    edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
+    edges = np.searchsorted(bucket, np.arange((1 << bits) + 1)).tolist()
     for b, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
         if lo < hi:
-            held, place = np.unique(owner[lo:hi], return_inverse=True)
-            yield (b, anchors[lo:hi].tobytes(), place.astype(np.uint16).tobytes(),
-                   np.packbits(alone[lo:hi]).tobytes(), chunk.ids[held])
+            yield b, part, _short(anchors[lo:hi]).tobytes(), np.packbits(alone[lo:hi]).tobytes()
 
 
 def _repeated_anchors(table: pa.Table):
-    """(doc_id, anchors) for the anchors of one bucket that stand in two documents."""
+    """(part, anchors) for the anchors of one bucket that stand in two documents."""
     rows = []
-    for i in range(table.num_rows):
-        anchors = np.frombuffer(table.column("anchors")[i].as_py(), np.uint64)
-        alone = np.unpackbits(np.frombuffer(table.column("alone")[i].as_py(), np.uint8))[:len(anchors)]
-        rows.append((anchors, alone.astype(bool), i))
-    once = np.sort(np.concatenate([np.unique(anchors) for anchors, _, _ in rows]))
+    for part, held, alone in zip(*(table.column(c).to_pylist() for c in ("part", "anchors", "alone"))):
+        anchors = np.frombuffer(held, np.uint32)
+        rows.append((part, anchors, np.unpackbits(np.frombuffer(alone, np.uint8))[:len(anchors)].astype(bool)))
+    once = np.sort(np.concatenate([np.unique(anchors) for _, anchors, _ in rows]))
     twice = np.unique(once[1:][once[1:] == once[:-1]])
-    for anchors, alone, i in rows:
+    for part, anchors, alone in rows:
         found = ~alone
         if len(twice):
             at = np.minimum(np.searchsorted(twice, anchors), len(twice) - 1)
             found |= twice[at] == anchors
-        owner = np.frombuffer(table.column("owners")[i].as_py(), np.uint16)[found]
-        order = np.argsort(owner, kind="stable")
-        ids = table.column("doc_ids")[i].values.to_numpy()
-        held, begins = np.unique(owner[order], return_index=True)
-        for doc, part in zip(held, np.split(anchors[found][order], begins[1:])):
-            yield int(ids[doc]), part.tobytes()
+        if found.any():
+            yield part, anchors[found].tobytes()
 
 
 def suffix_array(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -223,16 +229,13 @@ def merge_strings(left, right):
     return np.insert(keys, at[~known], more[~known]), np.insert(documents, at[~known], others[~known])
 
 
-def _deal_passages(ids, texts, blobs, bits: int):
+def _deal_passages(ids, texts, repeated: np.ndarray, bits: int):
     """Passages around repeated anchors by bucket. Of equal passages in the chunk only the
     first document's goes on; the others are repeats already."""
-    repeated = np.unique(np.concatenate(
-        [np.frombuffer(b, np.uint64) for held in blobs for b in held or ()] or [np.zeros(0, np.uint64)]))
-    if not len(repeated):
-        return
     chunk = Chunk(ids, texts)
-    at = np.minimum(np.searchsorted(repeated, chunk.anchors), len(repeated) - 1)
-    starts, ends = chunk.runs(repeated[at] == chunk.anchors)
+    anchors = _short(chunk.anchors)
+    at = np.minimum(np.searchsorted(repeated, anchors), len(repeated) - 1)
+    starts, ends = chunk.runs(repeated[at] == anchors)
     owner = chunk.owner[starts]
     documents, places = chunk.ids[owner], starts - chunk.begins[owner]
     bucket = (chunk.anchors[starts] >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros_like(starts)
@@ -306,29 +309,45 @@ def _repeated_runs(table: pa.Table) -> dict:
     return dict(zip(("doc_id", "start", "stop"), map(np.concatenate, zip(*out))))
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, runs): byte ranges of each document that repeat a smaller document. Ranges
-    may overlap; documents without any have no row."""
-    size = max(text_bytes(docs), 1)
+def _parts(docs: DataFrame, size: int) -> DataFrame:
+    """Texts dealt by doc_id into parts of about ``PART_BYTES`` each."""
+    return docs.where("doc_id is not null").select(_part(size), "doc_id", "text")
+
+
+def _part(size: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ceil(size / PART_BYTES))).alias("part")
+
+
+def repeated_runs(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, start, stop): byte ranges of documents that repeat a smaller document.
+    Ranges may overlap. ``size`` is the number of bytes in all texts."""
     bits = max(0, ceil(log2(size / ANCHOR_BUCKET_BYTES)))
     passage_bits = max(0, ceil(log2(size / PASSAGE_BUCKET_BYTES)))
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    dealt = map_rows(texts, lambda: lambda *c: (r for part in chunks(*c) for r in _deal_anchors(*part, bits)),
-                     "bucket int, anchors binary, owners binary, alone binary, doc_ids array<long>")
-    anchors = (map_groups(dealt, ["bucket"], _repeated_anchors, "doc_id long, anchors binary")
-               .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
-    passages = map_rows(
-        texts.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors"),
-        lambda: lambda *c: (r for part in chunks(*c) for r in _deal_passages(*part, passage_bits)),
-        "bucket int, doc_ids array<long>, places array<long>, sizes array<long>, passages binary")
-    return (map_groups(passages, ["bucket"], _repeated_runs, "doc_id long, start long, stop long")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
+    # Every step groups the same texts by part, so Spark shuffles them once.
+    texts = _parts(docs, size).groupBy("part")
+    schema = "bucket int, part long, anchors binary, alone binary"
+    rows = table_maker(schema)
+    dealt = texts.applyInArrow(lambda key, table: rows(_deal_anchors(key[0].as_py(), table, bits)), schema)
+    anchors = map_groups(dealt, ["bucket"], _repeated_anchors, "part long, anchors binary")
+
+    def passages(table, held):
+        if table.num_rows and held.num_rows:
+            repeated = np.unique(np.concatenate(
+                [np.frombuffer(b, np.uint32) for b in held.column("anchors").to_pylist()]))
+            for ids, part in chunks(table.column("doc_id").to_pylist(), table.column("text").to_pylist()):
+                yield from _deal_passages(ids, part, repeated, passage_bits)
+
+    schema = "bucket int, doc_ids array<long>, places array<long>, sizes array<long>, passages binary"
+    passage_rows = table_maker(schema)
+    sent = texts.cogroup(anchors.groupBy("part")).applyInArrow(
+        lambda table, held: passage_rows(passages(table, held)), schema)
+    return map_groups(sent, ["bucket"], _repeated_runs, "doc_id long, start long, stop long")
 
 
 def cut_runs(raw: bytes, runs) -> tuple[bytes, list[tuple[int, int]]]:
     """``raw`` without the given ranges, and the ranges as maximal separate spans."""
     spans: list[list[int]] = []
-    for start, stop in sorted((r["start"], r["stop"]) for r in runs or ()):
+    for start, stop in sorted(runs):
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], stop)
         else:
@@ -347,18 +366,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text counts as empty. Rows without doc_id are left out; a doc_id should not
     repeat. Cutting may part a character, so ``kept`` is binary. Other columns are ignored.
     """
-    def start():
-        def rows(ids, texts, runs):
-            for doc_id, text, found in zip(ids, texts, runs):
-                raw = (text or "").encode()
-                kept, spans = cut_runs(raw, found)
-                yield doc_id, len(raw), len(raw) - len(kept), len(spans), kept
-        return rows
-
-    # The same join input as in ``repeated_runs``, so the texts are shuffled once.
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    return map_rows(texts.join(repeated_runs(docs), "doc_id", "left").select("doc_id", "text", "runs"), start,
-                    "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    def rows(table, found):
+        runs: dict[int, list[tuple[int, int]]] = {}
+        for doc_id, start, stop in zip(*(found.column(c).to_pylist() for c in ("doc_id", "start", "stop"))):
+            runs.setdefault(doc_id, []).append((start, stop))
+        for doc_id, text in zip(table.column("doc_id").to_pylist(), table.column("text").to_pylist()):
+            raw = (text or "").encode()
+            kept, spans = cut_runs(raw, runs.get(doc_id, ()))
+            yield doc_id, len(raw), len(raw) - len(kept), len(spans), kept
+
+    size = max(text_bytes(docs), 1)
+    found = repeated_runs(docs, size).select(_part(size), "doc_id", "start", "stop").groupBy("part")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    made = table_maker(schema)
+    return _parts(docs, size).groupBy("part").cogroup(found).applyInArrow(
+        lambda table, found: made(rows(table, found)), schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
