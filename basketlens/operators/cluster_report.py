@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.numeric import ratio, round_half_even
 from basketlens.operators.distributions import long_metrics
 from basketlens.operators.quantiles import quantile_columns
+from basketlens.session import materialize
 
 HH = "household_id"
 
@@ -136,3 +137,24 @@ def segment_mix(lines: DataFrame, products: DataFrame, clusters: DataFrame,
     cluster_total = F.sum("_s").over(Window.partitionBy("cluster"))
     return cd.select("cluster", "department", F.col("_s").cast("double").alias("sales_value"),
                      ratio(F.col("_s"), cluster_total).alias("share"))
+
+
+def campaign_response(labels: DataFrame, campaign_links: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Households targeted by each campaign and those that redeemed one of its coupons, per
+    cluster. ``labels`` has household_id and cluster; repeated rows count once, and a
+    cluster without targeted households has a NULL rate."""
+    pair = ["household_id", "campaign_id"]
+    redeemed = redemptions.select(*pair).distinct().withColumn("redeemed", F.lit(True))
+    counts = materialize(
+        campaign_links.select(*pair).distinct().join(redeemed, pair, "left")
+        .join(labels.select("household_id", "cluster"), "household_id")
+        .groupBy("cluster", "campaign_id")
+        .agg(F.count(F.lit(1)).alias("targeted"), F.count("redeemed").alias("redeeming")))
+    clusters = [r["cluster"] for r in labels.select("cluster").distinct().collect()]
+    pairs = counts.select("campaign_id").distinct().withColumn(
+        "cluster", F.explode(F.lit(clusters).cast("array<int>")))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return pairs.join(counts, ["cluster", "campaign_id"], "left").select(
+        "cluster", "campaign_id", count("targeted").alias("targeted_households"),
+        count("redeeming").alias("redeeming_households"),
+        F.try_divide("redeeming", "targeted").alias("response_rate"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (baskets, behaviour, calendar_rfm, distributions, households,
-                                  products, quality, segments)
+                                  products, quality, segments, weekly)
 from basketlens.session import materialize, new_run_dir
 from basketlens.sources.files import write_table
 from basketlens.sources.tables import RAW_TABLES, load_table
@@ -71,7 +71,8 @@ def segment_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every purchase line with its household's spend tier and product attributes."""
-    return products.enriched_lines(_lines(spark, root), _spend_tiers(spark, root),
+    # Spark splits a hot household's lines only if the tiers don't come straight from an aggregate.
+    return products.enriched_lines(_lines(spark, root), materialize(_spend_tiers(spark, root)),
                                    load_table(spark, root, "product"))
 
 
@@ -103,6 +104,16 @@ def top_departments(spark: SparkSession, root: str) -> DataFrame:
                                     load_table(spark, root, "product"))
 
 
+def household_week_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly spend per household with a trailing four-week mean, for churn and recency trends."""
+    return weekly.household_week_spend(_lines(spark, root))
+
+
+def display_mailer_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per product and week in stores with and without a display or mailer placement."""
+    return weekly.display_mailer_effect(_lines(spark, root), load_table(spark, root, "causal_data"))
+
+
 def segment_counts(spark: SparkSession, root: str) -> DataFrame:
     """Households per spend tier and per frequency tier."""
     summary = materialize(households.household_summary(_lines(spark, root)))

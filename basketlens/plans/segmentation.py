@@ -122,6 +122,13 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, segments_frame(spark, root), "customer_segments")
 
 
+def cluster_campaign_response(spark: SparkSession, root: str) -> DataFrame:
+    """Per K-Means segment and campaign, the share of targeted households that redeemed."""
+    labels = materialize(segments_frame(spark, root).select("household_id", "cluster"))
+    return cluster_report.campaign_response(
+        labels, load_table(spark, root, "campaign_table"), load_table(spark, root, "coupon_redempt"))
+
+
 def customer_segments_as_written(spark: SparkSession, root: str) -> DataFrame:
     """customer_features plus the cluster of K-Means on the as-written matrix."""
     wide, cols = _as_written_matrix(spark, root)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from basketlens.operators import clustering
+from basketlens.operators import cluster_report, clustering
 from basketlens.operators.households import NUMERIC_FEATURES
 from basketlens.plans import jobs, segmentation
 from conftest import data_dir
@@ -115,3 +115,11 @@ def test_fit_follows_the_data_and_a_saved_fit_scores(spark, sf001):
     assert segmentation.load_fit(spark, saved + "-2").centroids != old.centroids
     scored = segmentation.segments_frame(spark, sf001, saved)
     assert scored.select("cluster").distinct().count() == len(old.centroids)
+
+
+def test_campaign_response_counts_households_once(spark):
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "household_id long, cluster int")
+    links = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (3, 8), (9, 9)], "household_id long, campaign_id long")
+    used = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (9, 9)], "household_id long, campaign_id long")
+    got = {tuple(r) for r in cluster_report.campaign_response(labels, links, used).collect()}
+    assert got == {(0, 7, 2, 1, 0.5), (1, 7, 0, 0, None), (0, 8, 0, 0, None), (1, 8, 1, 0, 0.0)}

@@ -69,3 +69,19 @@ def skew_spark(spark):
 @pytest.mark.parametrize("name", available())
 def test_matches_reference_with_a_hot_household(skew_spark, skewed_root, name):
     assert_matches(getattr(jobs, name)(skew_spark, skewed_root), skewed_root, name)
+
+
+def test_spark_splits_the_lines_of_a_hot_household(skew_spark, skewed_root, capsys):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("transaction_data", "product"):
+        (skew_spark.read.parquet(os.path.join(skewed_root, f"{name}.parquet")).repartition(8)
+         .write.parquet(os.path.join(root, f"{name}.parquet")))
+    before = skew_spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    skew_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = jobs.enriched_lines(skew_spark, root)
+        lines.collect()
+        lines.explain()
+    finally:
+        skew_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
