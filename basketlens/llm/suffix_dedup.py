@@ -76,6 +76,8 @@ class Chunk:
 
     def runs(self, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-end windows of runs with one anchor, over the kept windows."""
+        if not len(keep):  # under 50 bytes in all
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         keep = keep & self.inside
         edge = np.append(True, (self.anchors[1:] != self.anchors[:-1]) | (self.owner[1:] != self.owner[:-1])
                          | (keep[1:] != keep[:-1]))

@@ -1,6 +1,8 @@
 """Removal of repeated passages against a dictionary of all 50-byte strings."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from made_texts import by_id, corpus, documents, prose
 
 from basketlens.llm import suffix_dedup
@@ -42,6 +44,21 @@ def test_many_shards_and_buckets(spark, monkeypatch):
     check(spark, corpus(7) + ["東京" * 40, "東京" * 30, "x" * 49, "x" * 50, shared + "é" + shared, "é" + shared])
 
 
+@pytest.mark.parametrize("texts", [[None], ["", "short"]])
+def test_table_of_short_texts(spark, texts):
+    got = by_id(suffix_dedup.remove_repeats(documents(spark, texts)))
+    assert {i: bytes(r["kept"]) for i, r in got.items()} == {i: (t or "").encode() for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("left_over", ["short", "", None])
+def test_short_text_after_a_full_chunk(monkeypatch, left_over):
+    monkeypatch.setattr(suffix_dedup.chunks, "__defaults__", (200,))
+    full = prose(3, 100)
+    alone, both = (list(suffix_dedup._deal_anchors(0, pa.table({"doc_id": range(len(t)), "text": t}), 0))
+                   for t in ([full], [full, left_over]))
+    assert alone == both != []
+
+
 def test_suffix_array_and_prefixes():
     data = np.frombuffer(b"banana\0bandana\0" + b"ab" * 60, np.uint8)
     raw = data.tobytes()
