@@ -1,5 +1,6 @@
 """Secret scans. All keys are made up for the tests."""
 
+import base64
 import hashlib
 
 from made_texts import ODD_TEXTS, documents, prose
@@ -22,6 +23,21 @@ def test_keys_are_found_and_cut_out(spark):
     assert clean[0]["place"] == clean[0]["row"] == 7
 
 
+def test_whole_secrets_are_cut_out(spark):
+    lines = [base64.b64encode(hashlib.sha512(f"made-up {i}".encode()).digest()).decode()[:64] for i in range(9)]
+    web = ".".join(["eyJhbGciOiJIUzI1NiJ9", lines[0].replace("/", "_").replace("+", "-"), lines[1][:43].replace("/", "_")])
+    block = "-----BEGIN RSA PRIVATE KEY-----\n" + "\n".join(lines) + "\nQUJD\n-----END RSA PRIVATE KEY-----"
+    bare = "sk_" + KEYS[5][:24]
+    secrets = [("Authorization: Bearer ", web, "\n"), ("we were given ", web, " today"), ("key file:\n", block, "\nend"),
+               ("You can log in with ", bare, " from now on"), ('password = "', "hunter2", '"'),
+               ("secret: '", "QwertzuiopAsdf", "'"), (f"token = '{KEYS[0]}' or '", KEYS[1], "'")]
+    kept = ["Author: Johnson wrote this", "password: required", "see https://www.example.com/news/2020-garden-stories-12",
+            f"api_key: none, sha256: {KEYS[2]}"]
+    docs = documents(spark, [a + b + c for a, b, c in secrets] + kept)
+    clean = [r["text"] for r in secret_scan.redact(docs, secret_scan.secret_scan(docs)).orderBy("doc_id").collect()]
+    assert clean == [a.replace(KEYS[0], "<secret>") + "<secret>" + c for a, _, c in secrets] + kept
+
+
 def test_repeated_ids_and_rows(spark):
     rows = [(1, f"token = '{KEYS[0]}'"), (1, f"token = '{KEYS[0]}'"), (1, "other"), (None, f"token = '{KEYS[1]}'")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
