@@ -34,5 +34,16 @@ def test_each_decision_takes_effect(spark):
     assert {r["doc_id"] for r in packed} == {0, 1, 3, 4, 5}
 
 
+def test_missing_and_reused_ids_lose_no_text(spark):
+    good = [prose(60 + i, 300) for i in range(6)]
+    rows = [(None, good[0]), (None, good[1]), (1, good[2]), (1, good[3]), (1, "too short"), (2, good[4]), (3, good[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.quality_rules(spark, docs, None).collect()
+    assert sorted(r["text"] for r in kept) == sorted(good)
+    assert len({r["doc_id"] for r in kept} - {None}) == 6
+    assert {r["text"]: r["doc_id"] for r in kept}[good[4]] == 2
+    assert len({r["doc_id"] for r in corpus_pipeline.run(spark, folder(docs)).collect()}) == 6
+
+
 def test_empty_table(spark):
     assert corpus_pipeline.run(spark, folder(documents(spark, []))).collect() == []
