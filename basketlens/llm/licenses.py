@@ -40,7 +40,7 @@ CONTAINMENT = 0.9
 
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
           "base_labels string, labels string, score double, "
-          "blocks array<struct<label:string,first_word:long,containment:double>>")
+          "blocks array<struct<label:string,first_word:long,last_word:long,containment:double>>")
 
 # ASCII letters become lower case; all other ASCII characters but digits part words.
 _FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -75,24 +75,32 @@ class Notice:
         ordered = sorted(self.tokens, key=lambda t: (counts.get(t, 0), t))
         self.prefix = frozenset(ordered[:len(ordered) - self.need + 1])
 
-    def best_block(self, words: list[bytes], present: frozenset[bytes]) -> tuple[float, int] | None:
-        """Highest containment in any block and the block's first word, or None."""
+    def matches(self, words: list[bytes], present: frozenset[bytes]) -> list[tuple[int, int, float]]:
+        """Every maximal run of neighbouring blocks that match: its first and last notice
+        word and the highest containment in it."""
         if self.prefix.isdisjoint(present) or len(self.tokens & present) < self.need:
-            return None
+            return []
         places = [(i, w) for i, w in enumerate(words) if w in self.tokens]
+        # Only at these starts does a block gain or lose a notice word.
+        starts = sorted({max(0, at - self.span + 1) for at, _ in places} | {at + 1 for at, _ in places})
         inside: Counter = Counter()
-        best, left = (0, 0), 0
-        for at, word in places:
-            inside[word] += 1
-            while places[left][0] <= at - self.span:
+        runs: list[tuple[int, int, float]] = []
+        left, right, running = 0, 0, False
+        for start in starts:
+            while right < len(places) and places[right][0] < start + self.span:
+                inside[places[right][1]] += 1
+                right += 1
+            while left < right and places[left][0] < start:
                 gone = places[left][1]
                 inside[gone] -= 1
                 if not inside[gone]:
                     del inside[gone]
                 left += 1
-            if len(inside) > best[0]:
-                best = len(inside), places[left][0]
-        return (best[0] / len(self.tokens), best[1]) if best[0] >= self.need else None
+            if len(inside) >= self.need:
+                first, _, best = runs.pop() if running else (places[left][0], 0, 0.0)
+                runs.append((first, places[right - 1][0], max(best, len(inside) / len(self.tokens))))
+            running = len(inside) >= self.need
+        return runs
 
 
 def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
@@ -109,7 +117,8 @@ def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
 
 def license_scan(docs: DataFrame, notices=NOTICES, phrases=None,
                  threshold: float = CONTAINMENT) -> DataFrame:
-    """One row per document: phrase places, license labels and matching text blocks.
+    """One row per document: phrase places, license labels and all matching text blocks;
+    neighbouring ones are joined.
 
     ``score`` is 1 where a phrase stands, else the best containment of a matching block,
     else 0. A null text counts as empty; repeated rows are scanned one by one; other
@@ -129,9 +138,8 @@ def license_scan(docs: DataFrame, notices=NOTICES, phrases=None,
                 places += found
                 base.add(label)
         for notice in prepared:
-            found = notice.best_block(words, present)
-            if found:
-                blocks.append({"label": notice.label, "first_word": found[1], "containment": found[0]})
+            blocks += [{"label": notice.label, "first_word": first, "last_word": last, "containment": best}
+                       for first, last, best in notice.matches(words, present)]
         labels = base | {b["label"] for b in blocks}
         score = 1.0 if base else max((b["containment"] for b in blocks), default=0.0)
         return (doc_id, len(words), len(places), min(places, default=None), max(places, default=None),

@@ -46,5 +46,27 @@ def test_equals_every_block(spark):
     assert sum(r["labels"] != "" for r in got.values()) >= 8
 
 
+def expected_blocks(text):
+    w, out = words(text), []
+    for label, notice in licenses.NOTICES:
+        n, tokens = len(words(notice)), set(words(notice))
+        shares = [len(tokens & set(w[i:i + n])) / len(tokens) for i in range(len(w))]
+        match = [s >= licenses.CONTAINMENT for s in shares]
+        for i in (i for i in range(len(w)) if match[i] and not (i and match[i - 1])):
+            end = next((j for j in range(i, len(w)) if not match[j]), len(w))
+            held = [at for at in range(i, min(end - 1 + n, len(w))) if w[at] in tokens]
+            out.append((label, held[0], held[-1], max(shares[i:end])))
+    return out
+
+
+def test_every_matching_block(spark):
+    texts = ["".join(f"{prose(i + k, 40)} {notice}. " for k in range(3)) for i, notice in enumerate(NOTICES)]
+    texts += [" ".join([notice] * 2 + [prose(5, 60), notice]) for notice in NOTICES] + [" ".join(NOTICES * 2), None]
+    got = by_id(licenses.license_scan(documents(spark, texts)))
+    assert {i: [tuple(b) for b in r["blocks"]] for i, r in got.items()} == {
+        i: expected_blocks(t) for i, t in enumerate(texts)}
+    assert all(len(got[i]["blocks"]) >= 3 for i in range(len(NOTICES)))
+
+
 def test_empty_table(spark):
     assert licenses.license_scan(documents(spark, [])).collect() == []
