@@ -11,7 +11,9 @@ number of documents. Patterns return to the documents by rank within each length
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -46,6 +48,9 @@ class WordEncoder(dict):
     space sets off, so each distinct word is encoded once and then looked up. A word
     that starts with white space may join with what stands before it; texts that hold
     one are encoded whole.
+
+    Tokens that the tokenizer's JSON file, beside the vocabulary, adds to it part a text
+    and have an id of their own.
     """
 
     def __init__(self, path: str):
@@ -54,6 +59,11 @@ class WordEncoder(dict):
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+            added = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
+        self.added = {token: struct.pack("<I", id_) for token, id_ in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -68,6 +78,12 @@ class WordEncoder(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
+        parts = self.parts(text)
+        if len(parts) == 1:
+            return self._part_ids(text)
+        return b"".join(self.added[p] if i % 2 else self._part_ids(p) for i, p in enumerate(parts))
+
+    def _part_ids(self, text: str) -> bytes:
         first, *words = text.split(" ")
         try:
             return self._bytes(first) + b"".join(map(self.__getitem__, words))

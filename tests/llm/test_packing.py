@@ -46,6 +46,12 @@ def test_every_id_is_packed_once(spark):
     assert n <= tokens / 2048 * 1.1 + 1
 
 
+def test_added_tokens_have_their_own_id(spark):
+    end = "<|endoftext|>"
+    texts = [end, f"one{end}two", f"one {end} two", f"a\n {end}\n b", f"{end}{end}  x", f"<|endoftext{end}", "<|endoftext |>"]
+    check(packing.pack(documents(spark, texts), RANKS).collect(), texts)
+
+
 def test_patterns_use_every_length_as_often_as_it_occurs():
     pick = random.Random(2)
     for size in (1, 8, 100):
