@@ -32,7 +32,8 @@ ROWS = "cap long, id long, weight long, unit binary, caps binary"
 class ProductCode:
     """Cap directions made of random unit codewords for each block of the dimensions."""
 
-    def __init__(self, dims: int, n_vectors: int, seed: int = 5):
+    def __init__(self, dims: int, n_vectors: int, seed: int = 5, first: int = 0):
+        self.first = first  # number of the first cap
         share = min(0.02, VECTORS_PER_CAP / max(n_vectors, 1))
         n_caps = CAPS_PER_VECTOR / share
         self.blocks = 1
@@ -46,6 +47,8 @@ class ProductCode:
         self.words = []
         for part in np.array_split(np.arange(dims), self.blocks):
             words = random.standard_normal((len(part), self.size))
+            if len(part) == 1:  # one dimension has only two directions
+                words = np.array([[1.0, -1.0]])
             self.words.append((part, words / np.linalg.norm(words, axis=0)))
 
     def caps(self, unit: np.ndarray) -> np.ndarray:
@@ -60,7 +63,7 @@ class ProductCode:
             both = sums[:, None] + s[None, :]
             row, word = np.nonzero(both >= least - ahead)
             codes, sums = codes[row] * self.size + word, both[row, word]
-        return np.sort(codes)
+        return np.sort(codes) + self.first
 
 
 def _first_shared(left: np.ndarray, right: np.ndarray) -> int:
@@ -104,9 +107,9 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     """One row per vector: its links at cosine ``SIMILARITY`` or more, the smallest vec_id
     reachable by links, and whether it is that vector.
 
-    Equal vectors are compared once and count as linked. Vectors that are null, zero, hold
-    null or non-finite components, or have another length than most, link with nothing.
-    Other columns are ignored.
+    Equal vectors are compared once and count as linked. Vectors that are null, zero, or hold
+    null or non-finite components link with nothing. Each length of vector is searched
+    among its own. Other columns are ignored.
     """
     usable = F.coalesce(
         (F.size("embedding") > 0)
@@ -117,25 +120,28 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     classes = cut(rows.where("usable").select("vec_id", "embedding", *keys).groupBy("h1", "h2")
                   .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"),
                        F.first("embedding").alias("embedding")))
-    lengths = (classes.groupBy(F.size("embedding").alias("dims")).count()
-               .orderBy(F.desc("count"), "dims").limit(1).collect())
-    dims, n = (lengths[0]["dims"], lengths[0]["count"]) if lengths else (1, 0)
+    counts = {r["dims"]: r["count"] for r in  # one row per length
+              classes.groupBy(F.size("embedding").alias("dims")).count().collect()}
+    # Each length has cap numbers of its own.
+    order = {dims: i << 40 for i, dims in enumerate(sorted(counts))}
 
     def start():
-        code = ProductCode(dims, n)
+        codes: dict[int, ProductCode] = {}
 
         def rows_of(ids, weights, embeddings):
             for vec_id, weight, values in zip(ids, weights, embeddings):
                 unit = np.array(values, np.float64)
                 unit /= np.abs(unit).max()
                 unit /= np.linalg.norm(unit)
-                caps = code.caps(unit)
+                dims = len(unit)
+                if dims not in codes:
+                    codes[dims] = ProductCode(dims, counts[dims], first=order[dims])
+                caps = codes[dims].caps(unit)
                 for cap in caps.tolist():
                     yield cap, vec_id, weight, unit.tobytes(), caps.tobytes()
         return rows_of
 
-    held = map_rows(classes.where(F.size("embedding") == dims).select("vec_id", "weight", "embedding"),
-                    start, ROWS)
+    held = map_rows(classes.select("vec_id", "weight", "embedding"), start, ROWS)
     cells = block_cells(held, "cap", F.lit(1), BLOCK)
     links = cut(map_groups(cells, ["cap", "low", "high"], _links, "a long, b long, links long"))
     found = components(links.select("a", "b")).withColumnRenamed("node", "vec_id")

@@ -52,5 +52,17 @@ def test_unusable_and_equal_vectors(spark):
         **{i: (0, i) for i in (0, 1, 2, 3, 4, 5, 9)}, **{i: (2, 6) for i in (6, 7, 8)}}
 
 
+def test_each_length_is_searched(spark):
+    long, short = planted(5, 32, 200), planted(6, 24, 120)
+    rows = [r.tolist() for r in (*long, *short)] + [[1.0], [2.0], [-1.0], [-3.0]]
+    mixed = by_id(embedding_dedup.near_duplicates(vectors(spark, rows)), "vec_id")
+    for first, part in ((0, long), (200, short)):
+        alone = by_id(embedding_dedup.near_duplicates(vectors(spark, [r.tolist() for r in part])), "vec_id")
+        assert [(mixed[first + i]["n_links"], mixed[first + i]["component_id"] - first) for i in range(len(part))] == [
+            (alone[i]["n_links"], alone[i]["component_id"]) for i in range(len(part))]
+        assert sum(r["n_links"] for r in alone.values())
+    assert [mixed[i]["component_id"] for i in range(320, 324)] == [320, 320, 322, 322]
+
+
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicates(vectors(spark, [])).collect() == []
