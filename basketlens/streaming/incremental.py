@@ -4,20 +4,19 @@ One file stream over the line table feeds a ``foreachBatch`` sink. Each
 micro-batch is first summed to one row per (household, basket, day), so only
 partial sums leave the batch, and then:
 
-1. merged into the basket table by adding partial sums per key;
-2. the households of the batch get their summary recomputed from the basket
-   rows of their buckets (baskets and households share the household bucketing,
-   so this reads only the touched buckets, and distinct baskets stay exact);
-3. optionally the customer feature table is refreshed: features are derived
+1. appended to the basket table, whose readers add the partial sums per key;
+   household summaries are derived from these baskets on read, so distinct
+   baskets stay exact;
+2. optionally the customer feature table is refreshed: features are derived
    from the household summaries, redemption counts and demographics, and only
-   rows that differ from the written table are merged into it. Every row may
+   rows that differ from the written table are appended to it. Every row may
    change, because recency follows the latest day and frequency tiers follow
    quartiles over all households.
 
-Redemptions and demographics are kept by their own streams with sum and replace
-merges. The stream checkpoints record which files were read; the keyed tables
-record which batches were applied, so a restart after a stop at any point
-neither loses a line nor counts one twice.
+Redemptions and demographics are kept by their own streams; redemption counts are
+added up and the latest demographics of a household hold. The stream checkpoints
+record which files were read, and a replayed batch counts once, so a restart after
+a stop at any point neither loses a line nor counts one twice.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from basketlens.functions.naming import conform
 from basketlens.operators.baskets import BASKET_FACT_COLUMNS, BASKET_KEYS
 from basketlens.operators.households import CUSTOMER_FEATURE_COLUMNS, features_from_summary
 from basketlens.sources.tables import DEMOGRAPHIC_COLUMNS, raw_schema
-from basketlens.streaming.keyed_table import KeyedTable, replace_merge, sum_merge
+from basketlens.streaming.keyed_table import KeyedTable
 
 HH = "household_id"
 _SUM = DecimalType(38, 2)
@@ -50,13 +49,6 @@ BASKET_SCHEMA = _schema(
     ("n_items", LongType()), ("qty", LongType()), ("sales", _SUM), ("retail_disc", _SUM),
     ("coupon_disc", _SUM), ("coupon_match_disc", _SUM), ("retail_abs", _SUM),
     ("coupon_abs", _SUM))
-BASKET_SUMS = tuple(f.name for f in BASKET_SCHEMA.fields[3:])
-
-# Household table: the household summary the features are derived from.
-HOUSEHOLD_SCHEMA = _schema(
-    (HH, LongType()), ("total_sales_dec", _SUM), ("basket_count", LongType()),
-    ("last_day", IntegerType()), ("retail_disc_dec", _SUM), ("coupon_disc_dec", _SUM),
-    ("quantity", LongType()))
 
 COUPON_SCHEMA = _schema((HH, LongType()), ("total_coupons_redeemed", LongType()))
 DEMOGRAPHIC_SCHEMA = _schema((HH, LongType()), *[(c, StringType()) for c in DEMOGRAPHIC_COLUMNS])
@@ -104,15 +96,13 @@ def household_rollup(basket_rows: DataFrame) -> DataFrame:
 class HouseholdState:
     """The keyed tables of one incremental pipeline under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        table = lambda name, schema: KeyedTable(spark, os.path.join(root, name), schema, HH, n)
-        self.baskets = table("basket_fact", BASKET_SCHEMA)
-        self.households = table("household_summary", HOUSEHOLD_SCHEMA)
-        self.coupons = table("coupon_redemptions", COUPON_SCHEMA)
-        self.demographics = table("demographics", DEMOGRAPHIC_SCHEMA)
-        self.features = table("customer_features", _features_schema())
+        table = lambda name, schema, keys: KeyedTable(spark, os.path.join(root, name), schema, keys)
+        self.baskets = table("basket_fact", BASKET_SCHEMA, BASKET_KEYS)
+        self.coupons = table("coupon_redemptions", COUPON_SCHEMA, [HH])
+        self.demographics = table("demographics", DEMOGRAPHIC_SCHEMA, [HH])
+        self.features = table("customer_features", _features_schema(), [HH])
 
     def checkpoint(self, stream: str) -> str:
         return os.path.join(self.root, "_streams", stream)
@@ -120,55 +110,44 @@ class HouseholdState:
     # Batch handlers; each is safe to run again with the same batch id.
 
     def apply_lines(self, lines: DataFrame, batch_id: int, refresh: bool = False) -> None:
-        partial = partial_baskets(lines).persist()
-        try:
-            self.baskets.upsert(batch_id, partial, sum_merge(BASKET_KEYS, BASKET_SUMS))
-            changed = partial.select(HH).distinct()
-            self.households.upsert(batch_id, changed, self._rollup_touched)
-        finally:
-            partial.unpersist()
+        self.baskets.append(batch_id, partial_baskets(lines))
         if refresh:
             self.refresh_features()
 
-    def _rollup_touched(self, old: DataFrame, changed: DataFrame) -> DataFrame:
-        buckets = changed.select(self.baskets.bucket_of(F.col(HH)).alias("bucket")).distinct()
-        rows = self.baskets.current().join(F.broadcast(buckets), "bucket", "left_semi")
-        return household_rollup(rows)
-
     def apply_redemptions(self, redemptions: DataFrame, batch_id: int) -> None:
         counts = redemptions.groupBy(HH).agg(F.count(F.lit(1)).alias("total_coupons_redeemed"))
-        self.coupons.upsert(batch_id, counts, sum_merge([HH], ["total_coupons_redeemed"]))
+        self.coupons.append(batch_id, counts)
 
     def apply_demographics(self, demographics: DataFrame, batch_id: int) -> None:
         rows = demographics.select(HH, *DEMOGRAPHIC_COLUMNS).dropDuplicates([HH])
-        self.demographics.upsert(batch_id, rows, replace_merge([HH]))
+        self.demographics.append(batch_id, rows)
 
     def refresh_features(self) -> None:
-        """Merge the customer feature rows that differ from the written ones."""
-        fresh = features_from_summary(self.households.rows(), self.coupons.rows(),
-                                      self.demographics.rows()).select(*CUSTOMER_FEATURE_COLUMNS)
-        changed = fresh.subtract(self.features.rows())
+        """Append the customer feature rows that differ from the written ones."""
+        fresh = features_from_summary(household_rollup(self.baskets.summed()),
+                                      self.coupons.summed(), self.demographics.latest()).select(*CUSTOMER_FEATURE_COLUMNS)
+        changed = fresh.subtract(self.features.latest())
         if changed.isEmpty():
             return
         last = self.features.last_version()
-        self.features.upsert(0 if last is None else last + 1, changed, replace_merge([HH]))
+        self.features.append(0 if last is None else last + 1, changed)
 
     # Views of the written tables.
 
     def basket_fact(self) -> DataFrame:
-        return self.baskets.rows().select(
+        return self.baskets.summed().select(
             *BASKET_KEYS, "n_items", "qty",
             *[F.col(c).cast("double").alias(c)
               for c in ("sales", "retail_disc", "coupon_disc", "coupon_match_disc")]
         ).select(*BASKET_FACT_COLUMNS)
 
     def household_spend(self) -> DataFrame:
-        return self.households.rows().select(
+        return household_rollup(self.baskets.summed()).select(
             HH, F.col("total_sales_dec").cast("double").alias("total_sales"),
             "basket_count", "last_day")
 
     def customer_features(self) -> DataFrame:
-        return self.features.rows()
+        return self.features.latest()
 
 
 def _features_schema() -> StructType:
@@ -197,7 +176,7 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool
 
 def update_baskets(state: HouseholdState, lines_path: str, files_per_batch: int | None = None,
                    refresh: bool = False, available_now: bool = True):
-    """Stream the line files at ``lines_path`` into the basket and household tables."""
+    """Stream the line files at ``lines_path`` into the basket table."""
     stream = read_stream(state.spark, lines_path, "transaction_data", files_per_batch)
     return run_stream(stream, lambda df, i: state.apply_lines(df, i, refresh),
                       state.checkpoint("lines"), available_now)

@@ -1,132 +1,64 @@
-"""A keyed parquet table that streaming jobs upsert into, batch by batch.
+"""Parquet tables of keyed rows that streaming jobs append to, batch by batch.
 
-Rows live in hash buckets of a bucket key. A batch rewrites only the buckets its
-changes touch, as a new version folder ``data/version=<v>/bucket=<b>``, and then
-commits by writing one small commit table ``commits/version=<v>`` that names
-those buckets. The current table is, per bucket, the data of the highest
-committed version; only those folders are read.
+A micro-batch writes only its own rows, into the partition ``batch=<id>``, and
+readers merge the batches by key. The stream's checkpoint keeps the progress: a
+batch that was cut off is run again with the same id and the same input, and so
+appends the same keys again. Readers take each key once per batch, so a replay
+neither loses a row nor counts one twice, and nothing written earlier is deleted.
 
-A stream's micro-batch id is the version. A batch replayed after a failure
-either finds its commit already written (and does nothing) or overwrites its own
-uncommitted version folder, so no change is applied twice or lost.
-
-Cost per batch grows with the rows of the touched buckets, not with the table;
-a bucket holding a hot key is rewritten whenever that key changes.
+Readers may see part of a batch while its files are being moved into place, and
+after a failure at that point until the stream is restarted.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from basketlens.sources.files import is_missing_path
 
-# Most buckets a table may have: the per-bucket version list is broadcast.
-MAX_BUCKETS = 65_536
-
-_COMMIT_SCHEMA = StructType([StructField("bucket", IntegerType(), False),
-                             StructField("version", LongType(), False)])
+BATCH = "batch"
 
 
 class KeyedTable:
-    """Rows of ``schema`` bucketed by ``bucket_key`` under ``path``."""
+    """Rows of ``schema`` under ``path``, at most one per batch and ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType,
-                 bucket_key: str, buckets: int):
-        if not 1 <= buckets <= MAX_BUCKETS:
-            raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}")
-        self.spark, self.path, self.schema = spark, path, schema
-        self.bucket_key, self.buckets = bucket_key, buckets
-        self.data_dir = os.path.join(path, "data")
-        self.commit_dir = os.path.join(path, "commits")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
 
-    def bucket_of(self, key: Column) -> Column:
-        """The bucket of a key value."""
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Write the rows of one batch; safe to run again with the same batch."""
+        (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+         .write.mode("append").parquet(os.path.join(self.path, f"{BATCH}={batch_id}")))
 
-    def _read(self, path: str) -> DataFrame | None:
-        """The Parquet table at ``path``, or None where nothing was written yet."""
+    def batches(self) -> DataFrame:
+        """The rows as written, with their ``batch``; a replay's rows are repeated."""
+        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException as err:
-            if is_missing_path(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
+            if is_missing_path(err):
+                return self.spark.createDataFrame([], schema)
             raise
 
-    def commits(self) -> DataFrame:
-        """(bucket, version) of every committed bucket rewrite."""
-        df = self._read(self.commit_dir)
-        if df is None:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-        return df.select(F.col("bucket").cast("int"), F.col("version").cast("bigint"))
-
-    def is_committed(self, version: int) -> bool:
-        return bool(self.commits().where(F.col("version") == version).limit(1).count())
-
     def last_version(self) -> int | None:
-        """The highest committed version, or None for an empty table."""
-        return self.commits().agg(F.max("version")).first()[0]
-
-    def current(self) -> DataFrame:
-        """The table as of its last commit, with a ``bucket`` column.
-
-        The latest committed version of each bucket (at most ``buckets`` pairs)
-        names the folders to read, so older versions are neither listed nor read."""
-        latest = (self.commits().groupBy("bucket").agg(F.max("version").alias("version"))
-                  .collect())
-        if not latest:
-            return self.spark.createDataFrame([], self.schema).withColumn(
-                "bucket", F.lit(None).cast("int"))
-        paths = [os.path.join(self.data_dir, f"version={r.version}", f"bucket={r.bucket}")
-                 for r in sorted(latest)]
-        data = self.spark.read.option("basePath", self.data_dir).parquet(*paths)
-        return data.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
-                           F.col("bucket").cast("int"))
-
-    def rows(self) -> DataFrame:
-        """The table as of its last commit."""
-        return self.current().drop("bucket")
-
-    def upsert(self, version: int, changes: DataFrame,
-               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame | None:
-        """Apply ``changes`` as ``version``; return the touched buckets.
-
-        ``merge(old, changes)`` gets the current rows of the touched buckets and
-        the changes, and returns the new full content of those buckets. Does
-        nothing and returns None if ``version`` is already committed.
-        """
-        if self.is_committed(version):
-            return None
-        keyed = changes.withColumn("bucket", self.bucket_of(F.col(self.bucket_key)))
-        touched = keyed.select("bucket").distinct()
-        old = self.current().join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
-        new = merge(old, keyed.drop("bucket"))
-        out = new.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        (out.withColumn("bucket", self.bucket_of(F.col(self.bucket_key)))
-         .write.mode("overwrite").partitionBy("bucket")
-         .parquet(os.path.join(self.data_dir, f"version={version}")))
-        (touched.select(F.col("bucket").cast("int"))
-         .write.mode("overwrite").parquet(os.path.join(self.commit_dir, f"version={version}")))
-        return touched
-
-
-def sum_merge(keys, sums) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge that adds the ``sums`` columns of changes and old rows with the
-    same ``keys``; a missing side counts as 0 only where the other side has a value."""
-    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        both = old.select(*keys, *sums).unionByName(changes.select(*keys, *sums))
-        return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-    return merge
-
-
-def replace_merge(keys) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge where a change replaces the old row with the same ``keys``."""
-    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = old.join(changes.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(changes.select(*old.columns))
-    return merge
+        """The highest batch id with rows, or None for an empty table."""
+        return self.batches().agg(F.max(BATCH)).first()[0]
+
+    def summed(self) -> DataFrame:
+        """One row per key: the sums of its values over all batches."""
+        # Dealt by key once, which serves both the removal of repeats and the sums.
+        return (self.batches().repartition(*self.keys).dropDuplicates([BATCH, *self.keys])
+                .groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.values])
+                .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]))
+
+    def latest(self) -> DataFrame:
+        """One row per key: its values in the last batch that holds it."""
+        return (self.batches().groupBy(*self.keys)
+                .agg(F.max_by(F.struct(*self.values), BATCH).alias("last"))
+                .select(*self.keys, "last.*").select(*self.schema.names))

@@ -74,7 +74,7 @@ def _add_rest(root: str, staging: str) -> None:
 
 
 def _state(spark) -> HouseholdState:
-    return HouseholdState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), buckets=4)
+    return HouseholdState(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
 
 def test_stream_reads_a_folder_of_parts_in_batches(spark, split_root):
@@ -86,7 +86,7 @@ def test_stream_reads_a_folder_of_parts_in_batches(spark, split_root):
     first_batches = state.baskets.last_version()
     assert first_batches == 2
     _add_rest(root, staging)
-    update_baskets(HouseholdState(spark, state.root, buckets=4),
+    update_baskets(HouseholdState(spark, state.root),
                    stream_path(root, "transaction_data"), files_per_batch=1)
     assert state.baskets.last_version() == 5
     assert_same_rows(state.basket_fact(), jobs.basket_fact(spark, root))
@@ -105,6 +105,30 @@ def test_replayed_batch_is_applied_once(spark):
     assert_same_rows(state.basket_fact(), jobs.basket_fact(spark, root))
 
 
+def test_batch_cut_off_while_writing_is_completed_by_its_replay(spark):
+    root = data_dir("sf0.001")
+    state = _state(spark)
+    lines = jobs._lines(spark, root)
+    state.apply_lines(lines.where("household_id % 2 = 0"), 0)  # what a cut-off write left
+    state.apply_lines(lines, 0)
+    assert_same_rows(state.basket_fact(), jobs.basket_fact(spark, root))
+
+
+def _stored_rows(root: str) -> int:
+    return sum(pq.read_metadata(os.path.join(folder, name)).num_rows
+               for folder, _, names in os.walk(root) for name in names
+               if name.endswith(".parquet"))
+
+
+def test_a_batch_writes_only_its_own_rows(spark):
+    state = _state(spark)
+    lines = jobs._lines(spark, data_dir("sf0.001"))
+    state.apply_lines(lines, 0)
+    before = _stored_rows(state.root)
+    state.apply_lines(lines.limit(1), 1)
+    assert _stored_rows(state.root) == before + 1
+
+
 def test_last_day_is_the_latest_day_of_late_lines(spark, split_root):
     root, staging = split_root
     _add_rest(root, staging)
@@ -122,6 +146,6 @@ def test_incremental_customer_features_equal_the_batch_table(spark, split_root):
     paths = [stream_path(root, t) for t in ("transaction_data", "coupon_redempt", "hh_demographic")]
     update_customer_features(state, *paths, files_per_batch=2)
     # Running again with nothing new leaves the table as it is.
-    update_customer_features(HouseholdState(spark, state.root, buckets=4), *paths)
+    update_customer_features(HouseholdState(spark, state.root), *paths)
     assert_same_rows(state.customer_features(), jobs.features_frame(spark, root))
 
