@@ -124,13 +124,19 @@ class HouseholdState:
 
     def refresh_features(self) -> None:
         """Append the customer feature rows that differ from the written ones."""
-        fresh = features_from_summary(household_rollup(self.baskets.summed()),
-                                      self.coupons.summed(), self.demographics.latest()).select(*CUSTOMER_FEATURE_COLUMNS)
-        changed = fresh.subtract(self.features.latest())
-        if changed.isEmpty():
-            return
-        last = self.features.last_version()
-        self.features.append(0 if last is None else last + 1, changed)
+        # Both are read several times, and are as small as the number of households.
+        summary = household_rollup(self.baskets.summed()).persist()
+        fresh = features_from_summary(summary, self.coupons.summed(),
+                                      self.demographics.latest()).select(*CUSTOMER_FEATURE_COLUMNS)
+        changed = fresh.subtract(self.features.latest()).persist()
+        try:
+            if changed.isEmpty():
+                return
+            last = self.features.last_version()
+            self.features.append(0 if last is None else last + 1, changed)
+        finally:
+            changed.unpersist()
+            summary.unpersist()
 
     # Views of the written tables.
 
