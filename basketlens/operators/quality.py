@@ -1,12 +1,12 @@
-"""Data-quality profiles: missing values, key uniqueness and table shapes."""
+"""Data-quality profiles: missing values, key uniqueness and control totals."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 
 def _missing(df: DataFrame, name: str):
@@ -36,10 +36,38 @@ def key_uniqueness(df: DataFrame, table: str, key: str) -> DataFrame:
                                       F.col("rows").cast("double")).alias("ratio"))
 
 
-def table_shape(df: DataFrame, table: str) -> DataFrame:
-    """Rows and columns of one table."""
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(table).alias("table_name"), "rows", F.lit(len(df.columns)).cast("int").alias("columns"))
+def total_columns(df: DataFrame) -> list[Column]:
+    """Aggregates for the control totals of ``df``: its rows, and per column the missing
+    values, the sum of a numeric column and the characters of a text column."""
+    out = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        out.append(F.count_if(_missing(df, f.name)).alias(f"missing_{i}"))
+        if isinstance(f.dataType, NumericType):
+            if isinstance(f.dataType, IntegralType):  # exact, and no overflow on ids
+                c = c.cast("decimal(20,0)")
+            elif isinstance(f.dataType, (DoubleType, FloatType)):
+                c = F.when(~F.isnan(c), c)
+            out.append(F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(f"total_{i}"))
+        elif isinstance(f.dataType, StringType):
+            out.append(F.coalesce(F.sum(F.char_length(c)), F.lit(0)).alias(f"characters_{i}"))
+    return out
+
+
+def total_rows(table: str, columns: list[str], got: dict) -> list[tuple]:
+    """The values of :func:`total_columns` as one row per column of ``table``."""
+    return [(table, c, got["rows"], got[f"missing_{i}"], got.get(f"total_{i}"),
+             got.get(f"characters_{i}")) for i, c in enumerate(columns)]
+
+
+TOTALS_SCHEMA = ("table_name string, column_name string, rows bigint, missing bigint, "
+                 "total double, characters bigint")
+
+
+def control_totals(df: DataFrame, table: str) -> DataFrame:
+    """Control totals of ``df``, one row per column, to compare with those of a delivery."""
+    got = df.agg(*total_columns(df)).first().asDict()
+    return df.sparkSession.createDataFrame(total_rows(table, df.columns, got), TOTALS_SCHEMA)
 
 
 def union_all(frames) -> DataFrame:

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from basketlens.operators import baskets, households, products, segments
+from basketlens.functions.naming import conform
+from basketlens.operators import baskets, households, products, quality, segments
 from basketlens.session import new_run_dir
 from basketlens.sources.files import read_with_fallback, write_table
-from basketlens.sources.tables import RAW_TABLES, load_table, require_columns
+from basketlens.sources.tables import RAW_TABLES, load_table, require_columns, table_path
 
 # The derived tables, in the order they are written.
 DERIVED_TABLES: tuple[str, ...] = (
@@ -102,13 +103,40 @@ def read_processed(spark: SparkSession, name: str, primary: str, fallback: str)
     return read_with_fallback(spark, [os.path.join(primary, name), os.path.join(fallback, name)])
 
 
-def read_with_fallback_job(spark: SparkSession, root: str) -> DataFrame:
-    """Process the tables under ``root`` into a fresh folder, then read the
-    processed line table through :func:`read_processed` with a first location
-    that does not exist, so the read falls back to the written one."""
-    out_dir = new_run_dir(spark, "read_with_fallback")
-    lines = load_table(spark, root, "transaction_data")
-    name = processed_name("transaction_data")
-    write_table(lines, os.path.join(out_dir, "written", name), mode="overwrite")
-    return read_processed(spark, name, os.path.join(out_dir, "absent"),
-                          os.path.join(out_dir, "written"))
+def processed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase lines under ``root``: the processed table if it is there, else the raw
+    one with its headers conformed."""
+    name = "transaction_data"
+    return conform(read_with_fallback(spark, [os.path.join(root, processed_name(name)),
+                                              table_path(root, name)]))
+
+
+def write_with_totals(df: DataFrame, path: str, table: str) -> list[tuple]:
+    """Write ``df`` as CSV under ``path`` and return its control totals, one tuple per
+    column, taken from the rows while they are written."""
+    seen = Observation()
+    write_table(df.observe(seen, *quality.total_columns(df)), path, fmt="csv")
+    return quality.total_rows(table, df.columns, seen.get)
+
+
+def process_csv_delivery(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The processing job from CSV files to CSV files, with control totals.
+
+    Reads ``<table>.csv`` under ``root``, writes the thirteen tables of
+    :func:`process_datasets` as CSV folders under ``out_dir`` and returns per table and
+    column: rows, missing values, the sum of a numeric column and the characters of a
+    text column. The totals are written too, as ``control_totals``, so that the
+    receiver can hold :func:`quality.control_totals` of the files against them.
+
+    Each raw file is parsed once, into Parquet tables of a run folder, and the CSV
+    files are written from those.
+    """
+    tables = new_run_dir(spark, "process_csv_delivery")
+    process_datasets(spark, root, tables, fmt="csv")
+    totals = []
+    for name in (*map(processed_name, RAW_TABLES), *DERIVED_TABLES):
+        totals += write_with_totals(spark.read.parquet(os.path.join(tables, name)),
+                                    os.path.join(out_dir, name), name)
+    result = spark.createDataFrame(totals, quality.TOTALS_SCHEMA)
+    write_table(result, os.path.join(out_dir, "control_totals"), fmt="csv")
+    return result

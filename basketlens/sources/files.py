@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+
+from basketlens.functions.naming import normalize_name
 
 # Text tokens the reader treats as missing values.
 MISSING_TOKENS: tuple[str, ...] = (
@@ -13,22 +15,32 @@ MISSING_TOKENS: tuple[str, ...] = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
+# One CSV dialect for reads and writes. A quote inside a quoted field is doubled and
+# outer spaces are text, so every value comes back as it was written.
+CSV_DIALECT = {"header": True, "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = None,
                    header_names: bool = True) -> DataFrame:
     """Read a headed CSV as text, turn missing-value tokens into NULL and cast
     the declared columns by name; undeclared columns stay text.
 
     Header matching uses normalised names, so raw headers may differ in case and
-    punctuation from the declared ones.
+    punctuation from the declared ones. A line break inside quotes can only stand in a
+    text column: a table without text columns is read in splits, by many tasks per
+    file, while a file with text columns is read whole by one task and should be
+    delivered in parts.
     """
-    from basketlens.functions.naming import normalize_name
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).csv(path))
     declared = {} if schema is None else {normalize_name(f.name): f for f in schema.fields}
+    raw = spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
+    fields = [declared.get(normalize_name(c)) for c in raw.columns]
+    if all(f is not None and not isinstance(f.dataType, StringType) for f in fields):
+        raw = spark.read.options(**CSV_DIALECT).csv(path)
     cols = []
-    for c in raw.columns:
-        v = F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`"))
-        f = declared.get(normalize_name(c))
+    for c, f in zip(raw.columns, fields):
+        v = F.col(f"`{c}`")
+        v = F.when(~v.isin(*MISSING_TOKENS), v)
         cols.append((v.cast(f.dataType) if f else v).alias(f.name if f else c))
     return raw.select(*cols)
 
@@ -68,17 +80,20 @@ def read_with_fallback(spark: SparkSession, paths, fmt: str = "parquet", **optio
     raise last
 
 
+def csv_text(df: DataFrame) -> DataFrame:
+    """Every column as the text a CSV file holds: timestamps to the microsecond,
+    numbers in full, NaN as missing."""
+    def text(name, kind):
+        c = F.col(f"`{name}`")
+        return F.when(~F.isnan(c), c) if isinstance(kind, (DoubleType, FloatType)) else c
+
+    return df.select(*[text(f.name, f.dataType).cast("string").alias(f.name) for f in df.schema.fields])
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 **options) -> None:
-    """Write ``df`` as a folder of part files. CSV output has a header and keeps
-    leading and trailing spaces."""
-    w = df.write.mode(mode).format(fmt)
+    """Write ``df`` as a folder of part files. CSV files have a header and come back
+    unchanged through :func:`read_csv_typed`, but for missing-value tokens."""
     if fmt == "csv":
-        w = (w.option("header", True).option("ignoreLeadingWhiteSpace", False)
-             .option("ignoreTrailingWhiteSpace", False))
-    w.options(**options).save(path)
-
-
-def with_string_fields(schema: StructType) -> StructType:
-    """All fields of ``schema`` as nullable strings."""
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+        df, options = csv_text(df), CSV_DIALECT | options
+    df.write.mode(mode).format(fmt).options(**options).save(path)
