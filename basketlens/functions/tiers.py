@@ -73,12 +73,3 @@ def overall_segment(spend: Column, frequency: Column) -> Column:
     """``spend - frequency``, a missing tier printed as 'nan'."""
     return F.concat(F.coalesce(spend, F.lit(MISSING_TIER_TEXT)), F.lit(OVERALL_SEPARATOR),
                     F.coalesce(frequency, F.lit(MISSING_TIER_TEXT)))
-
-
-def tier_order(column: Column, labels) -> Column:
-    """1-based position of a label in its ordered label list, for sorting."""
-    expr = None
-    for i, label in enumerate(labels):
-        cond = column == F.lit(label)
-        expr = F.when(cond, F.lit(i + 1)) if expr is None else expr.when(cond, F.lit(i + 1))
-    return expr

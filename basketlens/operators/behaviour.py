@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import ratio
-from basketlens.operators.products import bounded_broadcast
+from basketlens.operators.products import departments
+from basketlens.session import materialize
 
 HH = "household_id"
 
@@ -35,7 +36,7 @@ def household_campaign_windows(campaign_links: DataFrame, campaigns: DataFrame)
     """One row per targeted household with the array of its campaigns' day
     windows; repeated links count once. The array is bounded by the campaign
     master, which is a small dimension."""
-    desc = bounded_broadcast(campaigns.select("campaign_id", "start_day", "end_day"))
+    desc = campaigns.select("campaign_id", "start_day", "end_day")
     return (campaign_links.select(HH, "campaign_id").distinct()
             .join(desc, "campaign_id", "inner")
             .groupBy(HH)
@@ -54,7 +55,8 @@ def campaign_basket_uplift(lines: DataFrame, campaign_links: DataFrame,
     """
     baskets = (lines.groupBy(HH, "basket_id")
                .agg(F.sum("sales_value").alias("value"), F.min("day").alias("day")))
-    windows = household_campaign_windows(campaign_links, campaigns)
+    # Written out, as Spark splits a hot household's baskets only then.
+    windows = materialize(household_campaign_windows(campaign_links, campaigns))
     inside = F.coalesce(F.exists(F.col("_windows"),
                                  lambda w: F.col("day").between(w["start_day"], w["end_day"])),
                         F.lit(False))
@@ -79,8 +81,7 @@ def category_breadth(lines: DataFrame, products: DataFrame) -> DataFrame:
     product join sees each pair once.
     """
     pairs = lines.select(HH, "product_id").distinct()
-    dept = bounded_broadcast(products.select("product_id", "department")
-                             .where(F.col("department").isNotNull()))
+    dept = departments(products)
     counted = (pairs.join(dept, "product_id", "inner").select(HH, "department").distinct()
                .groupBy(HH).agg(F.count(F.lit(1)).alias("departments")))
     households = pairs.select(HH).distinct()

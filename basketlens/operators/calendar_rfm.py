@@ -15,13 +15,12 @@ CALENDAR_FEATURE_COLUMNS: tuple[str, ...] = (
     ("household_id", "frequency", "monetary", "recency") + DEMOGRAPHIC_COLUMNS + ("coupon_uses",))
 
 
-def calendar_rfm_features(transactions: DataFrame, demographics: DataFrame,
-                          redemptions: DataFrame, ts: str = "trans_ts",
-                          transaction_id: str = "basket_id", amount: str = "sales_value",
-                          coupon: str = "coupon_upc") -> DataFrame:
-    """One row per household: distinct transactions, spend, and recency in whole
-    days (rounded down) from its last timestamp to one day after the table's
-    last timestamp, so at least 1; demographics and distinct coupons used."""
+def calendar_rfm(transactions: DataFrame, redemptions: DataFrame, ts: str = "trans_ts",
+                 transaction_id: str = "basket_id", amount: str = "sales_value",
+                 coupon: str = "coupon_upc") -> DataFrame:
+    """One row per household: frequency (distinct transactions), monetary (spend),
+    recency in whole days (rounded down) from its last timestamp to one day after the
+    table's last timestamp, so at least 1, and coupon_uses (distinct coupons)."""
     per_txn = (transactions.groupBy(HH, transaction_id)
                .agg(F.sum(amount).alias("_amt"), F.max(ts).alias("_last")))
     hh = per_txn.groupBy(HH).agg(F.count(F.lit(1)).alias("frequency"),
@@ -32,8 +31,15 @@ def calendar_rfm_features(transactions: DataFrame, demographics: DataFrame,
     coupons = (redemptions.where(F.col(coupon).isNotNull()).select(HH, coupon).distinct()
                .groupBy(HH)
                .agg(F.count(F.lit(1)).alias("_coupons")))
-    return (hh.join(distinct_demographics(demographics), HH, "left")
-            .join(coupons, HH, "left")
+    return (hh.join(coupons, HH, "left")
             .select(HH, "frequency", "monetary", recency.cast("bigint").alias("recency"),
-                    *DEMOGRAPHIC_COLUMNS,
                     F.coalesce(F.col("_coupons"), F.lit(0)).cast("bigint").alias("coupon_uses")))
+
+
+def calendar_rfm_features(transactions: DataFrame, demographics: DataFrame,
+                          redemptions: DataFrame, **names: str) -> DataFrame:
+    """:func:`calendar_rfm` beside the demographics of the household; ``names`` are its
+    column names."""
+    return (calendar_rfm(transactions, redemptions, **names)
+            .join(distinct_demographics(demographics), HH, "left")
+            .select(*CALENDAR_FEATURE_COLUMNS))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import ratio, round_half_even
 from basketlens.operators.distributions import long_metrics
+from basketlens.operators.products import departments
 from basketlens.operators.quantiles import quantile_columns
 from basketlens.session import materialize
 
@@ -119,8 +120,7 @@ def cluster_category_breakdown(clustered: DataFrame, attributes=BREAKDOWN_ATTRIB
                          total.alias("value_total"))
 
 
-def segment_mix(lines: DataFrame, products: DataFrame, clusters: DataFrame,
-                broadcast_products) -> DataFrame:
+def segment_mix(lines: DataFrame, products: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per cluster and department: sales over lines with a department, and the
     department's share of the cluster's sales (NULL when that total is 0).
 
@@ -129,9 +129,7 @@ def segment_mix(lines: DataFrame, products: DataFrame, clusters: DataFrame,
     """
     hp = (lines.where(F.col("product_id").isNotNull())
           .groupBy(HH, "product_id").agg(F.sum("sales_value").alias("_s")))
-    depts = broadcast_products(products.where(F.col("department").isNotNull())
-                               .select("product_id", "department"))
-    hd = hp.join(depts, "product_id", "inner").groupBy(HH, "department").agg(F.sum("_s").alias("_s"))
+    hd = hp.join(departments(products), "product_id", "inner").groupBy(HH, "department").agg(F.sum("_s").alias("_s"))
     cd = (hd.join(clusters.select(HH, "cluster"), HH, "inner")
           .groupBy("cluster", "department").agg(F.sum("_s").alias("_s")))
     cluster_total = F.sum("_s").over(Window.partitionBy("cluster"))

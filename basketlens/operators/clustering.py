@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -19,8 +19,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.session import materialize
-
 HH = "household_id"
 
 # Lloyd iterations per fit at most; fits stop earlier once no centroid moves.
@@ -46,28 +44,30 @@ DEFAULT_PERSONA = "New/Exploring"
 
 @dataclass(frozen=True)
 class Fit:
-    """A K-Means solution: centroids in numbering order and matrix column order."""
+    """A K-Means solution: centroids in numbering order, matrix column order, and the
+    mean and deviation of each feature that was scaled before the fit."""
 
     centroids: tuple[tuple[float, ...], ...]
     columns: tuple[str, ...]
+    moments: dict[str, tuple[float, float]] = field(default_factory=dict)
 
     def coordinate(self, j: int, i: int) -> Column:
         return F.lit(float(self.centroids[j][i]))
 
 
 def point_vectors(matrix: DataFrame, columns, id_col: str = HH) -> DataFrame:
-    """(id, features) rows for MLlib, lineage cut and cached so every fit (and
-    every Lloyd iteration) rereads the same points without recomputing them."""
+    """(id, features) rows for MLlib, cached so that every fit and every Lloyd iteration
+    rereads the same points; the caller unpersists them.
+
+    The points are dealt by id into a number of partitions that follows from their
+    count alone and sorted there. MLlib draws its starting centroids per partition, so
+    the same households and seed give the same fit on any cluster.
+    """
+    parts = max(1, math.ceil(matrix.count() / POINTS_PER_PARTITION))
+    ordered = matrix.select(id_col, *columns).repartition(parts, id_col).sortWithinPartitions(id_col)
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features",
                                 handleInvalid="error")
-    points = materialize(assembler.transform(matrix.select(id_col, *columns))
-                         .select(id_col, "features"))
-    # Each Lloyd iteration is one job with a task per partition; size partitions
-    # by rows so that small matrices do not pay for many near-empty tasks.
-    wanted = max(1, math.ceil(points.count() / POINTS_PER_PARTITION))
-    if wanted < points.rdd.getNumPartitions():
-        points = points.coalesce(wanted)
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
+    return assembler.transform(ordered).select(id_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_kmeans(points: DataFrame, k: int, seed: int, starts: int = 1,
@@ -100,9 +100,9 @@ def concurrently(fn, items, threads: int = CONCURRENT_FITS) -> list:
         return list(pool.map(fn, items))
 
 
-def ordered_fit(centroids, columns) -> Fit:
+def ordered_fit(centroids, columns, moments=None) -> Fit:
     """Number centroids by ascending lexicographic order of their coordinates."""
-    return Fit(tuple(tuple(c) for c in sorted(centroids)), tuple(columns))
+    return Fit(tuple(tuple(c) for c in sorted(centroids)), tuple(columns), moments or {})
 
 
 def nearest(xs, coordinate, k: int) -> Column:
@@ -177,6 +177,7 @@ def elbow_curve(matrix: DataFrame, columns, ks=range(1, 11), seed: int = 37,
     points = point_vectors(matrix, columns)
     fitted = dict(zip(fit_ks, concurrently(lambda k: fit_kmeans(points, k, seed, tol=tol),
                                            fit_ks)))
+    points.unpersist()
     point = F.array(*[F.col(c).cast("double") for c in columns])
     costs = {k: (total_sum_of_squares(matrix, columns) if k == 1 else
                  F.coalesce(F.sum(nearest_d2(point, ordered_fit(fitted[k], columns).centroids)),

@@ -2,8 +2,7 @@
 
 The matrix is a pure projection of the household feature table: the scaler's
 moments are one aggregate, run once, whose numbers every row reads as literals; the
-one-hot columns compare each row with a level list whose size is bounded by the
-number of distinct demographic values (checked), never by the number of rows.
+one-hot columns compare each row with the list of distinct demographic values.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ SCALED_AS_WRITTEN: tuple[str, ...] = ("total_sales", "basket_count", "avg_basket
                                       "total_discount", "total_coupons_redeemed",
                                       "discount_ratio")
 
-# Most one-hot columns a matrix may get; more means an attribute is not categorical.
-MAX_DUMMY_COLUMNS = 5_000
-
 
 def _finite_or_fail(agg: Column, column: str, name: str) -> Column:
     """``agg`` unless ``column`` holds an infinite value, in which case the job fails."""
@@ -56,24 +52,25 @@ def feature_moments(features: DataFrame, columns=NUMERIC_FEATURES) -> DataFrame:
             .orderBy(order[F.col("feature")]))
 
 
-def moments_struct(features: DataFrame, columns) -> Column:
-    """A literal struct with ``<c>_mean`` and ``<c>_std`` per column, computed by
-    one aggregate over all rows of ``features``; two numbers per column reach the
-    Spark driver. Fails on an infinite value, naming the column."""
+def measure_moments(features: DataFrame, columns) -> dict[str, tuple[float, float]]:
+    """Mean and population deviation of each column, from one aggregate over all rows;
+    two numbers per column reach the Spark driver. Fails on an infinite value, naming
+    the column."""
     fields = []
     for c in columns:
         x = F.col(c).cast("double")
         fields += [_finite_or_fail(F.avg(x), c, c).alias(f"{c}_mean"),
                    _finite_or_fail(F.stddev_pop(x), c, c).alias(f"{c}_std")]
     row = features.select(*fields).first()
-    return F.struct(*[F.lit(row[f]).cast("double").alias(f) for f in row.__fields__])
+    return {c: (row[f"{c}_mean"], row[f"{c}_std"]) for c in columns}
 
 
-def zscore(column: str, moments: Column) -> Column:
+def zscore(column: str, moments: dict[str, tuple[float, float]]) -> Column:
     """``(x - mean) / std`` with the population deviation; 0 where it is 0."""
-    mean, std = moments[f"{column}_mean"], moments[f"{column}_std"]
-    x = F.col(column).cast("double")
-    return F.when(std == 0, F.lit(0.0)).otherwise((x - mean) / std)
+    mean, std = moments[column]
+    if std == 0:
+        return F.lit(0.0)
+    return (F.col(column).cast("double") - F.lit(mean)) / F.lit(std)
 
 
 def encoded(attribute: str) -> Column:
@@ -94,31 +91,32 @@ def one_hot_levels(features: DataFrame, attributes=DEMOGRAPHIC_COLUMNS) -> DataF
                     "households"))
 
 
-def dummy_spec(features: DataFrame, attributes=DEMOGRAPHIC_COLUMNS,
-               max_columns: int = MAX_DUMMY_COLUMNS) -> list[tuple[str, str, str]]:
+def dummy_spec(features: DataFrame, attributes=DEMOGRAPHIC_COLUMNS) -> list[tuple[str, str, str]]:
     """(attribute, level, dummy column) of every one-hot column, attributes in
     order and levels by code point.
 
-    The list decides the matrix schema, so it is brought to the Spark driver; its
-    size is bounded by the distinct demographic values and checked against
-    ``max_columns``.
+    The list decides the matrix schema, so it is brought to the Spark driver; it holds
+    one entry per distinct demographic value.
     """
     order = F.create_map(*[x for i, a in enumerate(attributes) for x in (F.lit(a), F.lit(i))])
     rows = (one_hot_levels(features, attributes)
             .orderBy(order[F.col("attribute")], "level")
-            .select("attribute", "level", "dummy_column").limit(max_columns + 1).collect())
-    if len(rows) > max_columns:
-        raise ValueError(f"more than {max_columns} one-hot columns: demographics are not categorical")
+            .select("attribute", "level", "dummy_column").collect())
     return [(r.attribute, r.level, r.dummy_column) for r in rows]
 
 
-def with_model_columns(features: DataFrame, dummies, scaled=NUMERIC_FEATURES,
+def dummies_of(columns, attributes=DEMOGRAPHIC_COLUMNS) -> list[tuple[str, str, str]]:
+    """The one-hot columns among matrix ``columns`` in the form of :func:`dummy_spec`, to
+    build the matrix of other households with the same columns."""
+    return [(a, c.removeprefix(f"{a}_"), c) for c in columns for a in attributes if c.startswith(f"{a}_")]
+
+
+def with_model_columns(features: DataFrame, dummies, moments: dict[str, tuple[float, float]],
                        prefix: str = "z_") -> tuple[DataFrame, list[str]]:
-    """``features`` plus the matrix columns (z-scored numerics, then dummies), and
-    the matrix column names in order. Numeric matrix columns get ``prefix`` so the
-    unscaled values stay beside them."""
-    moments = moments_struct(features, scaled)
-    cols = {f"{prefix}{c}": zscore(c, moments) for c in scaled}
+    """``features`` plus the matrix columns (numerics z-scored by ``moments``, then
+    dummies), and the matrix column names in order. Numeric matrix columns get
+    ``prefix`` so the unscaled values stay beside them."""
+    cols = {f"{prefix}{c}": zscore(c, moments) for c in moments}
     for attribute, level, name in dummies:
         cols[name] = F.when(encoded(attribute) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
     return features.withColumns(cols), list(cols)
@@ -127,7 +125,7 @@ def with_model_columns(features: DataFrame, dummies, scaled=NUMERIC_FEATURES,
 def model_ready_features(features: DataFrame, dummies) -> DataFrame:
     """One row per household: the nine z-scored numerics and the one-hot columns
     of the imputed demographics; tier labels and raw demographics dropped."""
-    wide, names = with_model_columns(features, dummies)
+    wide, names = with_model_columns(features, dummies, measure_moments(features, NUMERIC_FEATURES))
     return wide.select(HH, *[F.col(n).alias(n.removeprefix("z_")) if n.startswith("z_") else n
                              for n in names])
 
@@ -135,6 +133,6 @@ def model_ready_features(features: DataFrame, dummies) -> DataFrame:
 def model_ready_features_as_written(features: DataFrame) -> DataFrame:
     """The matrix with demographics dropped, recency and the two discount
     subtotals unscaled and the other six numerics z-scored."""
-    moments = moments_struct(features, SCALED_AS_WRITTEN)
+    moments = measure_moments(features, SCALED_AS_WRITTEN)
     return features.select(HH, *UNSCALED_AS_WRITTEN,
                            *[zscore(c, moments).alias(c) for c in SCALED_AS_WRITTEN])

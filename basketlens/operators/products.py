@@ -3,9 +3,9 @@ and the top departments of one tier.
 
 Sales by tier are aggregated to (household, product) before any join, so the
 household-tier join and the product join see one row per pair instead of one per
-line. The product master is a dimension of bounded size; it is broadcast only
-after a row-count check, and otherwise joined by a shuffle that adaptive query
-execution splits where one product (such as fuel) holds many lines.
+line. Spark broadcasts the product master if its size allows, and otherwise joins it
+by a shuffle that adaptive query execution splits where one product (such as fuel)
+holds many lines.
 """
 
 from __future__ import annotations
@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.tiers import SPEND_LABELS
 
-# Largest product master broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def departments(products: DataFrame) -> DataFrame:
+    """(product_id, department) of the products that have a department."""
+    return products.select("product_id", "department").where(F.col("department").isNotNull())
 
 
 def household_product_sales(lines: DataFrame) -> DataFrame:
@@ -51,8 +47,7 @@ def department_segment_sales(lines: DataFrame, tiers: DataFrame,
     tier; departments are compared as stored.
     """
     hp = household_product_sales(lines).join(tiers, "household_id", "left")
-    dept = bounded_broadcast(products.select("product_id", "department")
-                             .where(F.col("department").isNotNull()))
+    dept = departments(products)
     grouped = hp.join(dept, "product_id", "inner").groupBy("department")
     return _unpivot_tiers(_tier_sums(grouped, labels), "department", labels)
 
@@ -73,8 +68,7 @@ def top_departments(lines: DataFrame, tiers: DataFrame, products: DataFrame,
     the largest. The tier filter reaches the household table before the join.
     """
     chosen = tiers.where(F.col("segment") == tier).select("household_id")
-    dept = bounded_broadcast(products.select("product_id", "department")
-                             .where(F.col("department").isNotNull()))
+    dept = departments(products)
     sums = (household_product_sales(lines).join(chosen, "household_id", "inner")
             .join(dept, "product_id", "inner")
             .groupBy("department").agg(F.sum("sales").alias("sales")))
@@ -93,7 +87,7 @@ def enriched_lines(lines: DataFrame, tiers: DataFrame, products: DataFrame) -> D
     """
     prod_cols = [c for c in products.columns if c != "product_id"]
     out = (lines.join(tiers.select("household_id", "segment"), "household_id", "left")
-           .join(bounded_broadcast(products), "product_id", "left"))
+           .join(products, "product_id", "left"))
     return out.select(*lines.columns, "segment", *prod_cols)
 
 
@@ -113,8 +107,7 @@ def department_coupon_sales(lines: DataFrame, tiers: DataFrame,
           .agg(F.sum(F.when(with_coupon, F.col("sales_value"))).alias("coupon"),
                F.sum(F.when(~with_coupon, F.col("sales_value"))).alias("other"))
           .join(tiers, "household_id", "left"))
-    dept = bounded_broadcast(products.select("product_id", "department")
-                             .where(F.col("department").isNotNull()))
+    dept = departments(products)
     sums = hp.join(dept, "product_id", "inner").groupBy("department").agg(*[
         F.coalesce(F.sum(F.when(F.col("segment") == lab, F.col(side))), F.lit(0))
         .cast("double").alias(f"_{side}{i}")

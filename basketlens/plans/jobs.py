@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import (baskets, behaviour, calendar_rfm, distributions, households,
-                                  products, quality, segments, weekly)
+from basketlens.operators import (baskets, behaviour, calendar_rfm, campaigns, cross_sell,
+                                  distributions, households, products, quality, segments, weekly)
 from basketlens.session import materialize, new_run_dir
 from basketlens.sources.files import write_table
 from basketlens.sources.tables import RAW_TABLES, load_table
@@ -150,6 +150,18 @@ def campaign_basket_uplift(spark: SparkSession, root: str) -> DataFrame:
                                             load_table(spark, root, "campaign_desc"))
 
 
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: households targeted and redeeming, redemptions, and what its products
+    sold among targeted households while it ran."""
+    return campaigns.campaign_performance(_lines(spark, root), *[load_table(spark, root, t) for t in (
+        "campaign_desc", "campaign_table", "coupon", "coupon_redempt")])
+
+
+def cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Commodities bought together, with their lift over chance."""
+    return cross_sell.cross_sell_pairs(_lines(spark, root), load_table(spark, root, "product"))
+
+
 def category_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Distinct departments each household buys from."""
     return behaviour.category_breadth(_lines(spark, root), load_table(spark, root, "product"))

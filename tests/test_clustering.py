@@ -123,3 +123,59 @@ def test_campaign_response_counts_households_once(spark):
     used = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (9, 9)], "household_id long, campaign_id long")
     got = {tuple(r) for r in cluster_report.campaign_response(labels, links, used).collect()}
     assert got == {(0, 7, 2, 1, 0.5), (1, 7, 0, 0, None), (0, 8, 0, 0, None), (1, 8, 1, 0, 0.0)}
+
+
+def test_fit_does_not_depend_on_the_shuffle_partitions(spark, sf01):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    fits = []
+    try:
+        for n in ("5", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            fits.append(segmentation.kmeans_fit(spark, sf01).toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    a, b = fits
+    assert a["households"].tolist() == b["households"].tolist()
+    assert np.allclose(np.stack(a["centroid"]), np.stack(b["centroid"]), atol=1e-9)
+
+
+def test_a_saved_fit_scores_with_its_own_moments(spark, sf01):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "fit")
+    got = segmentation.segment_migration(spark, sf01, path).toPandas().set_index("household_id")
+    lines = pq.read_table(os.path.join(sf01, "transaction_data.parquet")).to_pandas()
+    used = pq.read_table(os.path.join(sf01, "coupon_redempt.parquet")).to_pandas()
+    cut = lines["day"].max() - 364
+    periods = []
+    for part in (lambda d: d["day"] <= cut, lambda d: d["day"] > cut):
+        rows, coupons = lines[part(lines)], used[part(used)]
+        by = rows.groupby("household_key")
+        end = rows["trans_ts"].max() + pd.Timedelta(days=1)
+        periods.append(pd.DataFrame({
+            "frequency": by["basket_id"].nunique(), "monetary": by["sales_value"].sum().astype(float),
+            "recency": (end - by["trans_ts"].max()).dt.days,
+            "coupon_uses": coupons.groupby("household_key")["coupon_upc"].nunique()}
+        ).loc[by.size().index].fillna({"coupon_uses": 0}).astype(float))
+    old, new = periods
+    assert set(got.index) == set(old.index) | set(new.index)
+    fit = segmentation.load_fit(spark, path)
+    assert fit.columns == tuple(old.columns)
+    centroids = np.array(fit.centroids)
+    scale = lambda x: ((x - old.mean()) / old.std(ddof=0)).to_numpy()
+    for part, column in ((old, "earlier_segment"), (new, "later_segment")):
+        assert got.loc[part.index, column].astype(int).tolist() == _nearest(scale(part), centroids).tolist()
+        assert got[column].isna().sum() == len(got) - len(part)
+    assert np.allclose(got.loc[new.index, list(new.columns)].astype(float), new)
+    for i, c in enumerate(centroids):
+        assert np.allclose(scale(old)[got.loc[old.index, "earlier_segment"] == i].mean(axis=0), c, atol=1e-6)
+
+
+def test_numeric_segments_take_every_numeric_column(spark, caplog):
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame({"household_id": range(60), "label": "x", "a": np.repeat([0.0, 9.0], 30),
+                         "extra": rng.normal(size=60)})
+    df = spark.createDataFrame(rows)
+    fit = segmentation.fit_numeric_segments(df)
+    assert fit.columns == ("a", "extra") and set(fit.moments) == {"a", "extra"}
+    with caplog.at_level("WARNING"):
+        scored = segmentation.score_numeric_segments(df.drop("extra"), fit)
+    assert scored.count() == 60 and "extra" in caplog.text
