@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.quantiles import quantile_columns
+from basketlens.session import materialize
 
 HH = "household_id"
 
@@ -22,6 +23,9 @@ HISTOGRAM_BINS: dict[str, int] = {"total_sales": 50, "basket_count": 40, "avg_ba
 # Grid points of a kernel density curve.
 KDE_POINTS = 200
 
+# Reach of the kernel in bandwidths: exp(-x * x / 2) is 0 in double precision beyond it.
+KDE_REACH = 39
+
 
 def long_metrics(df: DataFrame, metrics, ids=(HH,)) -> DataFrame:
     """Unpivot ``metrics`` of ``df`` into (ids..., metric, value) with double values."""
@@ -78,8 +82,9 @@ def kde_curve(df: DataFrame, bins: dict[str, int] = HISTOGRAM_BINS,
     Bandwidth is the sample deviation times n^(-1/5); count_scaled multiplies the
     density by n and the metric's histogram bin width. Values are first reduced
     to (metric, value, count), which is exact and shrinks repeated values such as
-    basket counts; each distinct value then adds its terms to every grid point,
-    and the sums are combined map-side before the shuffle.
+    basket counts. Each distinct value then meets only the grid points it can reach,
+    which are few on a large table, where the bandwidth is small against the range; the
+    sums are combined map-side before the shuffle.
     """
     long = long_metrics(df, list(bins)).where(F.col("value").isNotNull())
     nbins = F.create_map(*[x for m, n in bins.items() for x in (F.lit(m), F.lit(n))])
@@ -90,24 +95,22 @@ def kde_curve(df: DataFrame, bins: dict[str, int] = HISTOGRAM_BINS,
              .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
              .withColumn("_bw", (F.col("_max") - F.col("_min")) / nbins[F.col("metric")]))
     distinct = long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_k"))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    step = (F.col("_max") - F.col("_min")) / F.lit(points - 1)
-    expanded = (distinct.join(F.broadcast(stats), "metric")
-                .select("metric", "value", "_k", "_h", "_min", step.alias("_step"),
-                        F.explode(grid).alias("point")))
-    x = F.col("_min") + F.col("point") * F.col("_step")
-    z = (x - F.col("value")) / F.col("_h")
-    term = F.col("_k") * F.exp(-0.5 * z * z)
-    sums = expanded.groupBy("metric", "point").agg(F.sum(term).alias("_s"))
-    norm = 1.0 / math.sqrt(2 * math.pi)
-    out = sums.join(F.broadcast(stats), "metric").select(
-        "metric", F.col("point").cast("int"),
-        (F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / F.lit(points - 1))
-        .alias("x"),
-        (F.col("_s") * F.lit(norm) / (F.col("_n") * F.col("_h"))).alias("density"))
-    return out.join(F.broadcast(stats.select("metric", "_n", "_bw")), "metric").select(
-        "metric", "point", "x", "density",
-        (F.col("density") * F.col("_n") * F.col("_bw")).alias("count_scaled"))
+    stats = materialize(stats.withColumn("_step", (F.col("_max") - F.col("_min")) / F.lit(points - 1)))
+    offset = F.col("value") - F.col("_min")
+    reach = F.lit(KDE_REACH) * F.col("_h")
+    near = F.sequence(F.greatest(F.lit(0), F.ceil((offset - reach) / F.col("_step"))).cast("int"),
+                      F.least(F.lit(points - 1), F.floor((offset + reach) / F.col("_step"))).cast("int"),
+                      F.lit(1))
+    between = F.ceil((offset - reach) / F.col("_step")) <= F.floor((offset + reach) / F.col("_step"))
+    z = (F.col("point") * F.col("_step") - F.col("_offset")) / F.col("_h")
+    sums = (distinct.join(F.broadcast(stats), "metric").where(between)
+            .select("metric", offset.alias("_offset"), "_k", "_h", "_step", F.explode(near).alias("point"))
+            .groupBy("metric", "point").agg(F.sum(F.col("_k") * F.exp(-0.5 * z * z)).alias("_s")))
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    density = F.coalesce("_s", F.lit(0.0)) / (F.lit(math.sqrt(2 * math.pi)) * F.col("_n") * F.col("_h"))
+    return (grid.join(sums, ["metric", "point"], "left")
+            .select("metric", "point", (F.col("_min") + F.col("point") * F.col("_step")).alias("x"),
+                    density.alias("density"), (density * F.col("_n") * F.col("_bw")).alias("count_scaled")))
 
 
 def scatter_points(features: DataFrame) -> DataFrame:
@@ -127,9 +130,12 @@ def approx_quantiles(df: DataFrame, metrics, accuracy: int = 10000) -> DataFrame
                     F.col("_q")[2].alias("p75")))
 
 
-def approx_basket_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct baskets per household with HyperLogLog++ (relative
-    standard error ``rsd``); sketches merge map-side, so no household's baskets
-    are gathered in one place."""
-    return lines.groupBy(HH).agg(
-        F.approx_count_distinct("basket_id", rsd).cast("bigint").alias("approx_baskets"))
+def approx_basket_counts(lines: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Approximate distinct baskets per household with HyperLogLog sketches.
+
+    A sketch lists a household's first baskets, so few of them cost few bytes and are
+    counted almost exactly; beyond that it keeps ``2 ** lg_registers`` registers, for a
+    relative standard error of 1.04 / sqrt(registers), 1.6 % by default. Sketches merge
+    map-side, so no household's baskets are gathered in one place."""
+    sketch = F.hll_sketch_agg("basket_id", F.lit(lg_registers))
+    return lines.groupBy(HH).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_baskets"))

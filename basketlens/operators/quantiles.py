@@ -1,16 +1,17 @@
 """Exact, linearly interpolated quantiles per group without one-task groups.
 
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation
-buffer, which suits low-cardinality values such as basket counts but not money
-over billions of households. Here values are range-partitioned and sorted by
-(group, value); per-partition counts give every partition its offset within its
-group, and only the partitions holding a target rank are ranked locally. No group
-is ever gathered into one task, and the driver only sees the small offset table
-through a broadcast join.
+Equal values are counted first, within each task and then over all, so a value that
+most rows share is one row from there on. The counted values are range-partitioned and
+sorted by (group, value); the counts per partition give every partition its offset
+within its group, and only the partitions holding a target rank are searched. No group
+is ever gathered into one task, and only the small offset table is broadcast.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,11 +38,12 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, quantiles,
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    parts = materialize(data.repartitionByRange(partitions, *group, "_v")
+    counted = (df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_k")))
+    parts = materialize(counted.repartitionByRange(partitions, *group, "_v")
                         .sortWithinPartitions(*group, "_v")
                         .withColumn("_pid", F.spark_partition_id()))
-    counts = parts.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    counts = parts.groupBy(*group, "_pid").agg(F.sum("_k").alias("_c"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = counts.select(*group, "_pid", "_c",
                           F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
@@ -55,11 +57,14 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, quantiles,
                .where((F.col("rank") > F.col("_off")) & (F.col("rank") <= F.col("_off") + F.col("_c")))
                .select(*group, "_pid", "rank", (F.col("rank") - F.col("_off")).alias("_local")))
     wanted = F.broadcast(located.select(*group, "_pid").distinct())
-    local = Window.partitionBy(*group, "_pid").orderBy("_v")
+    running = Window.partitionBy(*group, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    at = F.broadcast(located.withColumnRenamed("_pid", "_part"))
+    on = [F.col(f"v.{g}").eqNullSafe(F.col(f"r.{g}")) for g in group] + [
+        F.expr("v._pid = r._part AND r._local > v._upto - v._k AND r._local <= v._upto")]
     picked = (parts.join(wanted, [*group, "_pid"], "left_semi")
-              .withColumn("_local", F.row_number().over(local))
-              .join(F.broadcast(located), [*group, "_pid", "_local"], "inner")
-              .select(*group, "rank", "_v"))
+              .withColumn("_upto", F.sum("_k").over(running)).alias("v")
+              .join(at.alias("r"), reduce(and_, on))
+              .select(*[F.col(f"v.{g}").alias(g) for g in group], "rank", "_v"))
     lo = picked.select(*group, F.col("rank").alias("lo_rank"), F.col("_v").alias("_lo"))
     hi = picked.select(*group, F.col("rank").alias("hi_rank"), F.col("_v").alias("_hi"))
     out = (targets.join(lo, [*group, "lo_rank"], "inner").join(hi, [*group, "hi_rank"], "inner"))
