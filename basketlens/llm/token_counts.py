@@ -5,7 +5,8 @@ neighbouring symbols merge in the order of the vocabulary's merge list: a heap h
 pairs that stand next to each other now, the lowest rank first, and a linked list knows
 each symbol's neighbours, so a merge only touches the pairs beside it. Every merge makes
 one symbol of two, so a word has as many tokens as symbols at first less its merges.
-Words repeat, so a task works each one out once and keeps its count.
+Words repeat, so a Python worker works each one out once and keeps its count, and does the
+same for what stands between two spaces.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,56 +23,75 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.common import map_rows, read_table
 
-# Distinct words whose counts a task keeps; beyond that it starts afresh.
-KEPT_WORDS = 500_000
+# Distinct words whose counts a Python worker keeps from task to task, and their longest
+# length; beyond that number it starts afresh, and longer ones are worked out each time.
+KEPT_WORDS = 1_000_000
+KEPT_LENGTH = 100
 
 # Characters of a text that are split into words at a time, to the next single space.
 SPAN = 1 << 20
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
+# What stands between white space, with the one space before it, and longer white space up
+# to there. No word of a byte-level tokenizer reaches over these borders, unless a text
+# has white space outside ASCII, which joins the white space beside it.
+_PIECE = re.compile(r"[ \t-\r]?[^ \t-\r]+|[ \t-\r]+?(?=[ \t-\r][^ \t-\r])|[ \t-\r]+")
+_WIDE_SPACE = re.compile(r"[^\S\x00-\x7F]")
 
-class MergeCounts(dict):
-    """Token counts of words, worked out when first asked for."""
 
-    def __init__(self, merges: list, word_end: str):
+class Kept(dict):
+    """Counts that ``work_out`` gives for short texts, kept from their first use on."""
+
+    def __init__(self, work_out: Callable[[str], int]):
         super().__init__()
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in merges)
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        self.work_out = work_out
+
+    def __missing__(self, text: str) -> int:
+        count = self.work_out(text)
+        if len(text) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[text] = count
+        return count
+
+
+class Merger:
+    """The merge list of a vocabulary, applied to words."""
+
+    def __init__(self, merges: list, word_end: str):
+        self.pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in merges]
+        self.ranks = {pair: rank for rank, pair in enumerate(self.pairs)}
         self.word_end = word_end
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
+    def tokens(self, word: str) -> int:
         symbols = list(word)
         symbols[-1] += self.word_end
-        self[word] = count = len(word) - self.merges(symbols)
-        return count
+        return len(word) - self.merges(symbols)
 
     def merges(self, symbols: list[str | None]) -> int:
         """How many merges ``symbols`` undergo; equal ranks merge from the left."""
-        ranks, end = self.ranks, len(symbols)
+        rank_of, end = self.ranks.get, len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
-                if (rank := ranks.get(pair)) is not None]
+        # One number holds rank and place, so that the lowest rank comes first, then the leftmost.
+        heap = [rank * end + i for i, pair in enumerate(zip(symbols, symbols[1:]))
+                if (rank := rank_of(pair)) is not None]
         heapify(heap)
         done = 0
         while heap:
-            _, i, (left, right) = heappop(heap)
+            rank, i = divmod(heappop(heap), end)
+            left, right = self.pairs[rank]
             j = after[i]
             if symbols[i] != left or j == end or symbols[j] != right:
                 continue  # one of the two has merged with another neighbour since
-            symbols[i], symbols[j] = left + right, None
+            symbols[i], symbols[j] = merged, _ = left + right, None
             after[i] = j = after[j]
             done += 1
             if j < end:
                 before[j] = i
-                pair = symbols[i], symbols[j]
-                if (rank := ranks.get(pair)) is not None:
-                    heappush(heap, (rank, i, pair))
-            if (h := before[i]) >= 0:
-                pair = symbols[h], symbols[i]
-                if (rank := ranks.get(pair)) is not None:
-                    heappush(heap, (rank, h, pair))
+                if (rank := rank_of((merged, symbols[j]))) is not None:
+                    heappush(heap, rank * end + i)
+            if (h := before[i]) >= 0 and (rank := rank_of((symbols[h], merged))) is not None:
+                heappush(heap, rank * end + h)
         return done
 
 
@@ -100,21 +121,35 @@ class TokenCounter:
             raise ValueError(f"{path}: only plain byte-level BPE files can be counted")
         library = Tokenizer.from_file(path)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.words = MergeCounts(model["merges"], model.get("end_of_word_suffix") or "")
+        self.words = Kept(Merger(model["merges"], model.get("end_of_word_suffix") or "").tokens)
+        self.pieces = Kept(self.count_words)
         texts = sorted((t["content"] for t in added), key=len, reverse=True)
         self.added = re.compile("|".join(map(re.escape, texts))) if texts else None
 
+    def count_words(self, text: str) -> int:
+        """Tokens of a text without added tokens, word by word."""
+        if self.normalizer:
+            text = self.normalizer.normalize_str(text)
+        return sum(self.words[w] for w, _ in self.splitter.pre_tokenize_str(text))
+
     def count(self, text: str) -> int:
         parts = self.added.split(text) if self.added else [text]
-        total, words = len(parts) - 1, self.words
+        total = len(parts) - 1
         for part in parts:
             for span in spans(part):
-                if self.normalizer:
-                    span = self.normalizer.normalize_str(span)
-                total += sum(words[w] for w, _ in self.splitter.pre_tokenize_str(span))
+                if _WIDE_SPACE.search(span):
+                    total += self.count_words(span)
+                else:
+                    total += sum(map(self.pieces.__getitem__, _PIECE.findall(span)))
         return total
 
 
+@cache
+def counter(path: str) -> TokenCounter:
+    """The counter of a file, one per Python worker."""
+    return TokenCounter(path)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Per row of ``docs``: its ``key``, ``n_bytes`` of UTF-8, ``n_tokens`` and whether these
@@ -128,8 +163,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, key: str = "doc_id
     kind = docs.schema[key].dataType.simpleString()
 
     def start():
-        counter = TokenCounter(tokenizer)
-        return lambda keys, sizes, texts: zip(keys, sizes, map(counter.count, texts))
+        count = counter(tokenizer).count
+        return lambda keys, sizes, texts: zip(keys, sizes, map(count, texts))
 
     whole = F.coalesce(F.col(text), F.lit(""))
     counted = map_rows(docs.select(F.col(key), F.octet_length(whole).cast("bigint"), whole), start,

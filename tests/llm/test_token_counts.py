@@ -17,7 +17,8 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["", " ", "\n\n\t ", "It's we'll I'M don't", "Café Café naïve", "<|endoftext|>",
          "a<|startoftext|><|endoftext|> b <|endoftext|", "12345 6.7e-8 x2y", "日本語のテキスト 한국어",
          "🙂🙃 👩‍👩‍👧", "İstanbul ẞ ǅ", "a b c​d", "!!!??? ... ---", "\x00\x01 \x7f",
-         "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "ab" * 3000, " " * 1_000_000, "́ ́x"]
+         "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "ab" * 3000, "x  y \n\n z \n", "a　　 b  c \n", "!\x1c! \x85 q",
+         " " * 1_000_000, "́ ́x"]
 
 
 @pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json"])
