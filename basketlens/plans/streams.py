@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.session import new_run_dir
 from basketlens.streaming.incremental import (HouseholdState, stream_path, update_baskets,
-                                              update_customer_features)
+                                              update_customer_features, update_households)
 
 # Most files one micro-batch reads, so a large backlog is applied in bounded
 # batches, each committed before the next starts.
@@ -35,7 +35,7 @@ def streaming_basket_fact(spark: SparkSession, root: str) -> DataFrame:
 def streaming_household_spend(spark: SparkSession, root: str) -> DataFrame:
     """Running spend, distinct baskets and last day per household from streamed lines."""
     state = _state(spark, "streaming_household_spend")
-    update_baskets(state, stream_path(root, "transaction_data"), FILES_PER_BATCH)
+    update_households(state, stream_path(root, "transaction_data"), FILES_PER_BATCH)
     return state.household_spend()
 
 

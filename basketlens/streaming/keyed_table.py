@@ -57,6 +57,12 @@ class KeyedTable:
                 .groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.values])
                 .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]))
 
+    def last_batch(self) -> DataFrame:
+        """The rows of the last batch alone, for tables whose batches are each whole."""
+        last = self.last_version()
+        return (self.batches().where(F.col(BATCH) == F.lit(last))
+                .dropDuplicates(self.keys).select(*self.schema.names))
+
     def latest(self) -> DataFrame:
         """One row per key: its values in the last batch that holds it."""
         return (self.batches().groupBy(*self.keys)

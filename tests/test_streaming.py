@@ -19,7 +19,7 @@ import pytest
 
 from basketlens.plans import jobs
 from basketlens.streaming.incremental import (HouseholdState, stream_path, update_baskets,
-                                              update_customer_features)
+                                              update_customer_features, update_households)
 from conftest import data_dir
 from frames import assert_same_rows
 
@@ -90,6 +90,23 @@ def test_stream_reads_a_folder_of_parts_in_batches(spark, split_root):
                    stream_path(root, "transaction_data"), files_per_batch=1)
     assert state.baskets.last_version() == 5
     assert_same_rows(state.basket_fact(), jobs.basket_fact(spark, root))
+
+
+def test_household_table_resumes_and_reads_its_last_batch_alone(spark, split_root):
+    root, staging = split_root
+    state = _state(spark)
+    update_households(state, stream_path(root, "transaction_data"), files_per_batch=1)
+    first = state.households.last_version()
+    _add_rest(root, staging)
+    extra = os.path.join(root, "transaction_data.parquet", "part-more.parquet")
+    if not os.path.exists(extra):  # a basket that goes on after the restart
+        part = os.path.join(root, "transaction_data.parquet", "part-00000.parquet")
+        pq.write_table(pq.read_table(part).slice(0, 1), extra)
+    update_households(HouseholdState(spark, state.root), stream_path(root, "transaction_data"),
+                      files_per_batch=1)
+    assert state.households.last_version() > first
+    plan = state.household_spend()._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
     expected = (jobs.features_frame(spark, root)
                 .select("household_id", "total_sales", "basket_count"))
     got = state.household_spend().select("household_id", "total_sales", "basket_count")
@@ -133,7 +150,7 @@ def test_last_day_is_the_latest_day_of_late_lines(spark, split_root):
     root, staging = split_root
     _add_rest(root, staging)
     state = _state(spark)
-    update_baskets(state, stream_path(root, "transaction_data"), files_per_batch=2)
+    update_households(state, stream_path(root, "transaction_data"), files_per_batch=2)
     expected = (jobs._lines(spark, root).groupBy("household_id")
                 .agg({"day": "max"}).withColumnRenamed("max(day)", "last_day"))
     assert_same_rows(state.household_spend().select("household_id", "last_day"), expected)
