@@ -17,6 +17,7 @@ import re
 import struct
 import zlib
 from collections import defaultdict
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ CACHE_WORDS = 400_000
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
+# White space in a row that the fast encoder is spared, as it needs a stack as deep.
+_LONG_SPACE = re.compile(r"\s{10000}")
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -47,7 +51,7 @@ class WordEncoder(dict):
     The vocabulary's split pattern never joins text across the start of a word that a
     space sets off, so each distinct word is encoded once and then looked up. A word
     that starts with white space may join with what stands before it; texts that hold
-    one are encoded whole.
+    one are encoded whole, and by the tokenizers library if they hold very much of it.
 
     Tokens that the tokenizer's JSON file, beside the vocabulary, adds to it part a text
     and have an id of their own.
@@ -59,7 +63,8 @@ class WordEncoder(dict):
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
-        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+        self.described = os.path.splitext(path)[0] + ".json"
+        with open(self.described, encoding="utf-8") as described:
             added = {t["content"]: t["id"] for t in json.load(described)["added_tokens"]}
         self.added = {token: struct.pack("<I", id_) for token, id_ in added.items()}
         longest_first = sorted(map(re.escape, added), key=len, reverse=True)
@@ -73,8 +78,16 @@ class WordEncoder(dict):
         ids = self[word] = self._bytes(" " + word)
         return ids
 
+    @cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(self.described)
+
     def _bytes(self, text: str) -> bytes:
-        ids = self.encode(text)
+        if _LONG_SPACE.search(text):
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.encode(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:

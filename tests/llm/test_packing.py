@@ -52,6 +52,11 @@ def test_added_tokens_have_their_own_id(spark):
     check(packing.pack(documents(spark, texts), RANKS).collect(), texts)
 
 
+def test_a_million_spaces_or_line_breaks(spark):
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "x" + " \n" * 500_000]
+    check(packing.pack(documents(spark, texts), RANKS).collect(), texts)
+
+
 def test_patterns_use_every_length_as_often_as_it_occurs():
     pick = random.Random(2)
     for size in (1, 8, 100):
