@@ -7,20 +7,26 @@ join narrows the corpus in exact steps before it compares anything:
    documents. Half of all shingles, picked by hash, are dealt into buckets and counted; the
    other half may all be missing, which the bound allows for.
 2. Equal sets are kept once.
-3. Linked sets share one of their rarest shingles (the prefix). Sets joined through such
-   shingles form clusters; no link leaves a cluster.
+3. Linked sets share one of their rarest shingles (the prefix), by exact counts over the
+   sets that are left. Sets joined through such shingles form clusters; no link leaves a
+   cluster.
 4. In each cluster every set asks an inverted index for the sets that hold enough of its
    shingles: the short lists are merged by counting, and only sets that could still reach
    the required overlap are looked up in the long lists by binary search (DivideSkip).
+
+Shingles travel packed: a chunk of documents sends one row to each bucket and gets one row
+back, so neither their number nor very common shingles make many rows.
 """
 
 from __future__ import annotations
 
+from itertools import count, pairwise
 from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +41,8 @@ CHUNK_BYTES = 4_000_000
 BUCKET_BYTES = 16_000_000
 # Shingles per block of a cluster; larger clusters are searched in pairs of blocks.
 BLOCK_SHINGLES = 1_500_000
-# Counters that estimate how common a shingle is; they only set the order of shingles.
-COUNTERS = 1 << 18
+# Shingles per bucket where they are counted exactly.
+BUCKET_SHINGLES = 2_000_000
 CACHE_WORDS = 400_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -69,8 +75,23 @@ class Shingler(dict):
         return np.unique(_mixed(joined, _MIX_2))
 
 
-def _deal(texts, ids, shingler: Shingler, bits: int):
-    """Rows for one chunk of documents: a summary of every document, and the sampled
+def _chunk_keys():
+    """Keys for the chunks of a task, the same ones if the task runs again."""
+    return count(TaskContext.get().partitionId() << 32)
+
+
+def _edges(shingles: np.ndarray, bits: int) -> list[tuple[int, int]]:
+    """Where each of ``2 ** bits`` buckets starts and ends in sorted shingles."""
+    high = shingles >> np.uint64(64 - bits) if bits else np.zeros(len(shingles), np.uint64)
+    return list(pairwise(np.searchsorted(high, np.arange((1 << bits) + 1, dtype=np.uint64)).tolist()))
+
+
+def _arrays(table: pa.Table, column: str, kind) -> list[np.ndarray | None]:
+    return [None if b is None else np.frombuffer(b, kind) for b in table.column(column).to_pylist()]
+
+
+def _deal(texts, ids, shingler: Shingler, bits: int, chunk: int):
+    """Rows for one chunk of documents: a summary of its documents, and the sampled
     shingles by bucket. A shingle that several documents of the chunk hold is counted for
     them at once and sent on only once, so a very common one stays small."""
     sets = [shingler.shingles(t) for t in texts]
@@ -83,51 +104,43 @@ def _deal(texts, ids, shingler: Shingler, bits: int):
     sampled, owner = sampled[order], owner[order]
     first = np.append(True, sampled[1:] != sampled[:-1])[:len(sampled)]
     alone = first & np.append(first[1:], True)[:len(first)]
-    met = np.bincount(owner[~alone], minlength=len(sets))
-    n_sampled = np.bincount(owner, minlength=len(sets))
-    doc_ids = np.array(ids, np.int64)
+    missing = np.bincount(owner[alone], minlength=len(sets))
     prints = [[int(_mixed(s, m).sum(dtype=np.uint64).view(np.int64)) for s in sets] for m in (_MIX, _MIX_2)]
-    yield (int(doc_ids[0] % (1 << bits)), None, None, None, doc_ids,
-           [met, sizes, n_sampled, *map(np.array, prints)])
+    yield chunk, chunk % (1 << bits), None, None, None, [np.array(ids, np.int64), sizes, missing, *map(np.array, prints)]
     sent, owner, alone = sampled[first], owner[first], alone[first]
-    edges = np.searchsorted(sent >> np.uint64(64 - bits) if bits else np.zeros(len(sent), np.uint64),
-                            np.arange((1 << bits) + 1, dtype=np.uint64))
-    for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+    for bucket, (a, b) in enumerate(_edges(sent, bits)):
         if a < b:
-            held, place = np.unique(owner[a:b], return_inverse=True)
-            yield (bucket, sent[a:b].tobytes(), place.astype(np.uint16).tobytes(),
-                   np.packbits(alone[a:b]).tobytes(), doc_ids[held], None)
-
-
-def _met(table: pa.Table) -> dict:
-    """For one bucket: how many of each document's shingles other documents hold too."""
-    columns = {c: table.column(c) for c in ("shingles", "owners", "alone", "doc_ids", "summary")}
-    out = {"doc_id": [], "met": [], "n_shingles": [], "n_sampled": [], "h1": [], "h2": []}
-    names, parts = list(out), []
-    for i in range(table.num_rows):
-        ids = columns["doc_ids"][i].values.to_numpy()
-        if columns["shingles"][i].is_valid:
-            parts.append((np.frombuffer(columns["shingles"][i].as_py(), np.uint64), ids, i))
-        else:
-            out["doc_id"].append(ids)
-            for name, values in zip(names[1:], columns["summary"][i].values):
-                out[name].append(values.values.to_numpy())
-    if parts:
-        every = np.sort(np.concatenate([p[0] for p in parts]))
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
-        for shingles, ids, i in parts:
-            n = len(shingles)
-            alone = np.unpackbits(np.frombuffer(columns["alone"][i].as_py(), np.uint8))[:n].astype(bool)
-            owners = np.frombuffer(columns["owners"][i].as_py(), np.uint16)
-            at = np.minimum(np.searchsorted(twice, shingles), max(len(twice) - 1, 0))
-            found = (twice[at] == shingles) & alone if len(twice) else np.zeros(n, bool)
-            met = np.bincount(owners[found], minlength=len(ids))
-            some = met > 0
-            out["doc_id"].append(ids[some])
-            out["met"].append(met[some])
-            for name in names[2:]:
-                out[name].append(np.zeros(int(some.sum()), np.int64))
-    return {k: np.concatenate(v).astype(np.int64) for k, v in out.items()}
+            yield (chunk, bucket, sent[a:b].tobytes(), owner[a:b].tobytes(),
+                   np.packbits(alone[a:b]).tobytes(), None)
+
+
+def _met(table: pa.Table):
+    """For one bucket: which documents of a chunk hold a shingle that only other chunks
+    hold too, once for each such shingle."""
+    parts = _arrays(table, "shingles", np.uint64)
+    every = np.sort(np.concatenate([p for p in parts if p is not None] or [np.zeros(0, np.uint64)]))
+    twice = np.unique(every[1:][every[1:] == every[:-1]])
+    rows = zip(table.column("chunk").to_pylist(), parts, _arrays(table, "owners", np.uint16),
+               _arrays(table, "alone", np.uint8), table.column("summary"))
+    for chunk, shingles, owners, alone, summary in rows:
+        if shingles is None:
+            yield chunk, None, summary.as_py()
+        elif len(twice):
+            at = np.minimum(np.searchsorted(twice, shingles), len(twice) - 1)
+            found = (twice[at] == shingles) & np.unpackbits(alone)[:len(shingles)].astype(bool)
+            if found.any():
+                yield chunk, owners[found].tobytes(), None
+
+
+def _summaries(table: pa.Table) -> dict:
+    """For one chunk: its documents, with what no other document holds."""
+    about = next(v for v in table.column("summary").to_pylist() if v is not None)
+    ids, sizes, missing, h1, h2 = (np.array(v, np.int64) for v in about)
+    for owners in _arrays(table, "met", np.uint16):
+        if owners is not None:
+            missing = missing - np.bincount(owners, minlength=len(ids))
+    may_link = (sizes > 0) & (100 * missing <= (100 - PERCENT) * sizes)
+    return {"doc_id": ids, "n_shingles": sizes, "h1": h1, "h2": h2, "may_link": may_link}
 
 
 def summaries(docs: DataFrame) -> DataFrame:
@@ -136,69 +149,98 @@ def summaries(docs: DataFrame) -> DataFrame:
     bits = max(0, ceil(log2(max(text_bytes(docs), 1) / BUCKET_BYTES)))
 
     def start():
-        shingler = Shingler()
+        shingler, keys = Shingler(), _chunk_keys()
 
         def rows(ids, texts):
             chunk, size = 0, 0
             for i, text in enumerate(texts):
                 size += len(text or "")
                 if size >= CHUNK_BYTES or i - chunk >= 60_000:
-                    yield from _deal(texts[chunk:i + 1], ids[chunk:i + 1], shingler, bits)
+                    yield from _deal(texts[chunk:i + 1], ids[chunk:i + 1], shingler, bits, next(keys))
                     chunk, size = i + 1, 0
             if chunk < len(texts):
-                yield from _deal(texts[chunk:], ids[chunk:], shingler, bits)
+                yield from _deal(texts[chunk:], ids[chunk:], shingler, bits, next(keys))
         return rows
 
     dealt = map_rows(docs.where("doc_id is not null").select("doc_id", "text"), start,
-                     "bucket int, shingles binary, owners binary, alone binary, doc_ids array<long>, "
+                     "chunk long, bucket int, shingles binary, owners binary, alone binary, "
                      "summary array<array<long>>")
-    counted = map_groups(dealt, ["bucket"], _met, "doc_id long, met long, n_shingles long, "
-                                                  "n_sampled long, h1 long, h2 long")
-    # A document's summary stands in one row; its other rows hold zeros there.
-    total = counted.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in counted.columns[1:]])
-    missing = F.col("n_sampled") - F.col("met")
-    return total.select("doc_id", "n_shingles", "h1", "h2", (
-        (F.col("n_shingles") > 0) & (100 * missing <= (100 - PERCENT) * F.col("n_shingles"))).alias("may_link"))
-
-
-def _common_counts(sets: DataFrame) -> np.ndarray:
-    """How many shingles fall on each of a fixed number of counters, over all sets."""
-    parts = 16
-
-    def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for blob in batch.column(0):
-                total += np.bincount(np.frombuffer(blob.as_py(), np.uint64) >> np.uint64(46), minlength=COUNTERS)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()),
-                                          "counts": [c.tobytes() for c in np.split(total, parts)]})
-
-    def add(table):
-        yield table.column("part")[0].as_py(), np.sum(
-            [np.frombuffer(b.as_py(), np.int64) for b in table.column("counts")], axis=0).tobytes()
-
-    got = map_groups(sets.select("shingles").mapInArrow(count, "part int, counts binary"), ["part"], add,
-                     "part int, counts binary").collect()
-    if not got:
-        return np.zeros(COUNTERS, np.int64)
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(got)])
+    met = map_groups(dealt, ["bucket"], _met, "chunk long, met binary, summary array<array<long>>")
+    return map_groups(met, ["chunk"], _summaries, "doc_id long, n_shingles long, h1 long, h2 long, may_link boolean")
+
+
+def _counted(table: pa.Table):
+    """For one bucket: the shingles that more than one set holds, sent back to their chunks
+    with the number of these sets."""
+    parts, lengths = _arrays(table, "shingles", np.uint64), _arrays(table, "lengths", np.uint16)
+    held = [i for i, p in enumerate(parts) if p is not None]
+    if held:
+        _, which = np.unique(np.concatenate([parts[i] for i in held]), return_inverse=True)
+        sums = np.bincount(which, np.concatenate([lengths[i] for i in held]))[which].astype(np.uint32)
+        sums = dict(zip(held, np.split(sums, np.cumsum([len(parts[i]) for i in held])[:-1])))
+    owners = _arrays(table, "owners", np.uint16)
+    for i, (chunk, about) in enumerate(zip(table.column("chunk").to_pylist(), table.column("about").to_pylist())):
+        if about is not None:
+            yield chunk, None, None, None, about
+        elif (keep := sums[i] > 1).any():
+            each = np.repeat(keep, lengths[i])
+            n = lengths[i][keep]
+            yield (chunk, np.repeat(parts[i][keep], n).tobytes(), np.repeat(sums[i][keep], n).tobytes(),
+                   owners[i][each].tobytes(), None)
+
+
+def _prefixes(table: pa.Table) -> dict:
+    """For one chunk: the shingles of each set's prefix that other sets hold too. Shingles
+    of the set alone are its rarest; the others follow by their counts."""
+    ids, sizes = (np.array(v, np.int64) for v in next(v for v in table.column("about").to_pylist() if v))
+    shingles, sums, owners = (
+        np.concatenate([a for a in _arrays(table, c, kind) if a is not None] or [np.zeros(0, kind)])
+        for c, kind in (("shingles", np.uint64), ("sums", np.uint32), ("owners", np.uint16)))
+    order = np.lexsort((shingles, sums, owners))
+    shingles, owners = shingles[order], owners[order]
+    shared = np.bincount(owners, minlength=len(ids))
+    rank = np.arange(len(owners)) - np.repeat(np.cumsum(shared) - shared, shared)
+    prefix = sizes - (PERCENT * sizes + 99) // 100 + 1
+    inside = rank < (prefix - (sizes - shared))[owners]
+    return {"shingle": shingles[inside].view(np.int64), "id": ids[owners[inside]]}
 
 
 def _clusters(sets: DataFrame) -> DataFrame:
     """(id, cluster) of the sets that share a shingle of their prefixes with another."""
-    counts = _common_counts(sets).astype(np.int32)
+    total = sets.agg(F.sum("size")).first()[0] or 1
+    bits = max(0, ceil(log2(total / BUCKET_SHINGLES)))
 
     def start():
+        keys = _chunk_keys()
+
         def rows(ids, blobs):
-            for doc_id, blob in zip(ids, blobs):
-                shingles = np.frombuffer(blob, np.uint64)
-                prefix = len(shingles) - (PERCENT * len(shingles) + 99) // 100 + 1
-                order = np.lexsort((shingles, counts[shingles >> np.uint64(46)]))[:prefix]
-                for s in shingles[order].view(np.int64).tolist():
-                    yield s, doc_id
+            at = 0
+            while at < len(ids):
+                end, size = at, 0
+                while end < len(ids) and size < CHUNK_BYTES and end - at < 60_000:
+                    size += len(blobs[end])
+                    end += 1
+                yield from chunk_rows(next(keys), ids[at:end], [np.frombuffer(b, np.uint64) for b in blobs[at:end]])
+                at = end
         return rows
 
-    held = map_rows(sets.select("id", "shingles"), start, "shingle long, id long")
+    def chunk_rows(chunk, ids, held):
+        sizes = np.array([len(s) for s in held])
+        yield chunk, chunk % (1 << bits), None, None, None, [np.array(ids), sizes]
+        every, owner = np.concatenate(held), np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
+        order = np.argsort(every, kind="stable")
+        shingles, first, lengths = np.unique(every[order], return_index=True, return_counts=True)
+        owner, first = owner[order], np.append(first, len(owner))
+        for bucket, (a, b) in enumerate(_edges(shingles, bits)):
+            if a < b:
+                yield (chunk, bucket, shingles[a:b].tobytes(), lengths[a:b].astype(np.uint16).tobytes(),
+                       owner[first[a]:first[b]].tobytes(), None)
+
+    dealt = map_rows(sets.select("id", "shingles"), start, "chunk long, bucket int, shingles binary, "
+                     "lengths binary, owners binary, about array<array<long>>")
+    counted = map_groups(dealt, ["bucket"], _counted, "chunk long, shingles binary, sums binary, owners binary, "
+                                                      "about array<array<long>>")
+    held = cut(map_groups(counted, ["chunk"], _prefixes, "shingle long, id long"))
     least = cut(held.groupBy("shingle").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                 .where("least < most").select("shingle", "least"))
     links = held.join(least, "shingle").where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b"))
@@ -278,8 +320,10 @@ def jaccard_links(docs: DataFrame) -> DataFrame:
     links lead to, itself included.
 
     Documents without words or text have no shingles and link with nothing; with fewer than
-    five words the whole text is one shingle. Rows without doc_id are left out; a doc_id
-    should not repeat. Other columns are ignored.
+    five words the whole text is one shingle. Rows without doc_id are left out. Repeated
+    rows each return, with equal results; rows of different texts under one doc_id count as
+    one document when links are followed. Other columns are ignored. ``docs`` is read more
+    than once and should be a stored table.
     """
     known = cut(summaries(docs))
     keys = ["h1", "h2", "n_shingles"]

@@ -31,6 +31,7 @@ def test_links_equal_all_pairs(spark):
 def test_large_clusters_in_blocks_and_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 1500)
     monkeypatch.setattr(jaccard_join, "BUCKET_BYTES", 5000)
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 700)
     monkeypatch.setattr(jaccard_join, "CHUNK_BYTES", 9000)
     base = prose(5, 120).split(" ")
     group = [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(0, 100, 2)]
@@ -43,5 +44,14 @@ def test_links_at_exactly_the_threshold(spark):
                   " ".join(words[3:19])])
 
 
+def test_repeated_rows_each_return(spark):
+    texts = corpus(3)[:20]
+    docs = documents(spark, texts)
+    once = sorted(map(tuple, jaccard_join.jaccard_links(docs).collect()))
+    twice = sorted(map(tuple, jaccard_join.jaccard_links(docs.union(docs)).collect()))
+    # Every document now has a copy, but under its own id, so no links come of it.
+    assert twice == sorted(once * 2)
+
+
 def test_empty_table(spark):
     assert jaccard_join.jaccard_links(documents(spark, [])).collect() == []
