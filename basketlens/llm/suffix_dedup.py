@@ -19,6 +19,7 @@ from __future__ import annotations
 from math import ceil, log2
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -388,10 +389,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, all other columns as they
     are. Bytes of a character that a cut has parted go too."""
-    readable = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
-    text = F.when(F.col("n_removed") > 0, readable).otherwise(F.col("row.text"))
+    def keep(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else cut_runs(t.encode(), zip(a, b))[0].decode(errors="ignore")
+                          for t, a, b in zip(texts, starts, stops)], dtype=object)
+
+    found = (repeated_runs(docs, max(text_bytes(docs), 1)).groupBy("doc_id")
+             .agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
+    # Only texts with something to cut go through Python.
+    cut_text = F.pandas_udf(keep, "string")(
+        F.when(F.col("runs").isNotNull(), F.col("row.text")), F.col("runs.start"), F.col("runs.stop"))
+    text = F.coalesce(cut_text, F.col("row.text"))
     return (docs.select(F.struct("*").alias("row"))
-            .join(remove_repeats(docs), F.col("row.doc_id") == F.col("doc_id"), "left")
+            .join(found, F.col("row.doc_id") == F.col("doc_id"), "left")
             .select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns]))
 
 
