@@ -17,12 +17,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.functions.naming import conform
-from basketlens.operators import baskets, households, products, quality, segments
+from basketlens.operators import baskets, households, products, quality, segments, validation
 from basketlens.session import new_run_dir
 from basketlens.sources.files import read_with_fallback, write_table
-from basketlens.sources.tables import RAW_TABLES, load_table, require_columns, table_path
+from basketlens.sources.tables import RAW_TABLES, load_table, read_raw, require_columns, table_path
 
 # The derived tables, in the order they are written.
 DERIVED_TABLES: tuple[str, ...] = (
@@ -111,6 +112,27 @@ def processed_lines(spark: SparkSession, root: str) -> DataFrame:
                                               table_path(root, name)]))
 
 
+def validate_delivery(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Check the eight raw tables against each other and set bad rows aside.
+
+    Every row is written once, under ``<table>/status=<status>`` in ``out_dir`` (else a new
+    run folder), so the clean rows of a table stand in a folder of their own and each
+    rejected row beside its reason. Returns table_name, status and rows.
+    """
+    out_dir = out_dir or new_run_dir(spark, "validate_delivery")
+    raw = {name: read_raw(spark, root, name) for name in RAW_TABLES}
+    counts = []
+    for name, table in raw.items():
+        path = os.path.join(out_dir, name)
+        coupons = raw["coupon"] if name == "coupon_redempt" else None
+        (validation.row_status(table, raw["product"], raw["campaign_desc"], coupons)
+         .write.partitionBy("status").parquet(path))
+        counts.append(spark.read.schema(f"{table.columns[0]} string, status string").parquet(path)
+                      .groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("table_name"), "status", "rows"))
+    return quality.union_all(counts)
+
+
 def write_with_totals(df: DataFrame, path: str, table: str) -> list[tuple]:
     """Write ``df`` as CSV under ``path`` and return its control totals, one tuple per
     column, taken from the rows while they are written."""

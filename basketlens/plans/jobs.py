@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import (baskets, behaviour, calendar_rfm, campaigns, cross_sell,
-                                  distributions, households, products, quality, segments, weekly)
+from basketlens.operators import (baskets, behaviour, behaviour_matrix, calendar_rfm, campaigns,
+                                  cohorts, cross_sell, distributions, households, products, quality,
+                                  segments, weekly)
 from basketlens.session import materialize, new_run_dir
 from basketlens.sources.files import write_table
 from basketlens.sources.tables import RAW_TABLES, load_table
@@ -261,3 +262,16 @@ def calendar_rfm_features(spark: SparkSession, root: str) -> DataFrame:
     """Timestamp-based RFM per household with demographics and distinct coupons;
     writes the calendar feature table."""
     return publish(spark, calendar_features_frame(spark, root), "calendar_customer_features")
+
+
+def behaviour_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar RFM, promotion and shopping behaviour per household, z-scored, beside the
+    demographics; writes the matrix."""
+    features = behaviour_matrix.household_behaviour(_lines(spark, root), *[load_table(spark, root, t) for t in (
+        "hh_demographic", "product", "coupon_redempt", "campaign_table", "campaign_desc")])
+    return publish(spark, behaviour_matrix.scaled_matrix(features), "behaviour_feature_matrix")
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Households that keep buying, month by month after their first purchase."""
+    return cohorts.cohort_retention(_lines(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -26,6 +27,8 @@ def _norm(v):
         return None
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:  # DuckDB's dates arrive as times of day 0
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if hasattr(v, "is_finite") and not isinstance(v, float):  # Decimal
