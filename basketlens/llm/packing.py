@@ -84,7 +84,7 @@ class WordEncoder(dict):
         return Tokenizer.from_file(self.described)
 
     def _bytes(self, text: str) -> bytes:
-        if _LONG_SPACE.search(text):
+        if len(text) >= 10_000 and _LONG_SPACE.search(text):
             ids = self.library.encode(text, add_special_tokens=False).ids
         else:
             ids = self.encode(text)
