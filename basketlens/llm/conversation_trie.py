@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
