@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basketlens.session import materialize
 
+# The largest table of affinities that goes to every task, and what a row takes beside its names.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 48
+
 
 def basket_contents(lines: DataFrame, products: DataFrame, kind: str = "commodity_desc") -> DataFrame:
     """Distinct basket contents: the sorted array ``kinds`` of what a basket holds, with
@@ -47,3 +52,40 @@ def cross_sell_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     return (pairs.join(a, "commodity_a").join(b, "commodity_b")
             .select("commodity_a", "commodity_b", "baskets", "baskets_a", "baskets_b",
                     (F.col("baskets") / expected).alias("lift")))
+
+
+def cross_sell_offers(lines: DataFrame, products: DataFrame, offers: int = 10) -> DataFrame:
+    """For each household the commodities it has never bought that go best with what it buys.
+
+    Two commodities' affinity is the cosine of the baskets that hold them. A commodity's
+    score is the sum of its affinities with all that the household has bought, to nine
+    decimals; equal scores stand in order of the name.
+
+    Affinities grow with the variety of products, not with sales. Up to a size in bytes
+    they go to every task; households then keep their place while they meet them, so scores
+    are summed and ranked without another shuffle. Beyond it the two are joined by a shuffle.
+    """
+    pairs = materialize(cross_sell_pairs(lines, products))
+    affinity = F.col("baskets") / F.sqrt(F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    one_way = lambda a, b: pairs.select(F.col(a).alias("kind"), F.col(b).alias("commodity"), affinity.alias("affinity"))
+    known = products.where("commodity_desc is not null").select("product_id", F.col("commodity_desc").alias("kind"))
+    # A commodity meets itself without an affinity, which marks it as bought.
+    same = known.select("kind", F.col("kind").alias("commodity"), F.lit(None).cast("double").alias("affinity")).distinct()
+    related = materialize(one_way("commodity_a", "commodity_b").unionByName(one_way("commodity_b", "commodity_a"))
+                          .unionByName(same))
+    size = related.agg(F.sum(F.octet_length("kind") + F.octet_length("commodity") + ROW_BYTES)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        related = F.broadcast(related)
+    # A given number keeps Spark from joining small partitions, which grow a lot in the next step.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bought = (lines.select("household_id", "product_id").join(known, "product_id")
+              .select("household_id", "kind").distinct().repartition(tasks, "household_id"))
+    score = F.round(F.sum("affinity"), 9)
+    best_first = Window.partitionBy("household_id").orderBy(F.desc("score"), "commodity")
+    return (bought.join(related, "kind")
+            .groupBy("household_id", "commodity")
+            .agg(score.alias("score"), F.bool_or(F.col("affinity").isNull()).alias("has"))
+            .where(~F.col("has") & (F.col("score") > 0))
+            .withColumn("offer_rank", F.row_number().over(best_first))
+            .where(F.col("offer_rank") <= offers)
+            .select("household_id", "offer_rank", "commodity", "score"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import (baskets, behaviour, behaviour_matrix, calendar_rfm, campaigns,
-                                  cohorts, cross_sell, distributions, households, products, quality,
-                                  segments, weekly)
+                                  cohorts, cross_sell, distributions, households, prices, products,
+                                  quality, segments, weekly)
 from basketlens.session import materialize, new_run_dir
 from basketlens.sources.files import write_table
 from basketlens.sources.tables import RAW_TABLES, load_table
@@ -163,6 +163,22 @@ def cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
     return cross_sell.cross_sell_pairs(_lines(spark, root), load_table(spark, root, "product"))
 
 
+def campaign_incremental_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: what its targeted households spent more than before, against all others."""
+    return campaigns.incremental_sales(
+        _lines(spark, root), load_table(spark, root, "campaign_desc"), load_table(spark, root, "campaign_table"))
+
+
+def cross_sell_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Ten commodities per household that it has never bought and that suit what it buys."""
+    return cross_sell.cross_sell_offers(_lines(spark, root), load_table(spark, root, "product"))
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each product's unit sales react to the price paid."""
+    return prices.price_elasticity(_lines(spark, root))
+
+
 def category_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Distinct departments each household buys from."""
     return behaviour.category_breadth(_lines(spark, root), load_table(spark, root, "product"))
