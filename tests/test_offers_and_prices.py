@@ -23,6 +23,27 @@ def test_offers_are_the_same_joined_by_a_shuffle(spark, monkeypatch):
     assert sent and sent == sorted(cross_sell.cross_sell_offers(bought, products, 3).collect())
 
 
+def test_households_are_scored_without_a_row_per_affinity(spark, monkeypatch, capsys):
+    """Each household's scores are summed in its task, in blocks of any size, and equal
+    those of a plain calculation."""
+    monkeypatch.setattr(cross_sell, "BLOCK_CELLS", 20)
+    products = spark.createDataFrame([(i, f"kind {i}") for i in range(8)], "product_id long, commodity_desc string")
+    held = {(h, b): {(h * 3 + b * k * k + k) % 8 for k in range(3)} for h in range(9) for b in range(2)}
+    bought = lines(spark, [(h, b, b, p, 1, 1, 1, "1.00") for (h, b), basket in held.items() for p in basket])
+    offers = cross_sell.cross_sell_offers(bought, products, 3)
+    offers.explain()
+    assert "affinity" not in capsys.readouterr().out
+    count = lambda *kinds: sum(basket.issuperset(kinds) for basket in held.values())
+    expected = []
+    for h in range(9):
+        has = held[h, 0] | held[h, 1]
+        scores = {p: round(sum(count(p, q) / (count(p) * count(q)) ** 0.5 for q in has if count(p, q)), 9)
+                  for p in set(range(8)) - has}
+        best = sorted((-s, p) for p, s in scores.items() if s > 0)[:3]
+        expected += [(h, rank, f"kind {p}", -s) for rank, (s, p) in enumerate(best, 1)]
+    assert expected and sorted(map(tuple, offers.collect())) == expected
+
+
 def test_a_campaign_is_measured_against_all_others(spark):
     days = [(1, 1, "10"), (1, 3, "30"), (2, 2, "8"), (2, 4, "12"), (3, 3, "2"), (3, 9, "100")]
     bought = lines(spark, [(h, d, d, 1, 1, 1, 1, v) for h, d, v in days])
