@@ -1,7 +1,7 @@
 """Weekly sales: per household with a trailing mean, and per product by in-store promotion.
 
-Lines are summed before any join, so a household or product that holds a large share of
-them reaches the joins as one row per week (and store).
+A household's lines are summed before any join, so one that holds a large share of them
+reaches the join as one row per week. A product's lines are dealt out by week.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from basketlens.session import materialize
 
 TRAILING_WEEKS = 4
 
+# Lines and placements that one task sums.
+TASK_ROWS = 1_000_000
+
 
 def household_week_spend(lines: DataFrame) -> DataFrame:
     """Sales per household and week, from its first week to the last week of all lines,
@@ -34,15 +37,21 @@ def household_week_spend(lines: DataFrame) -> DataFrame:
 def display_mailer_effect(lines: DataFrame, placements: DataFrame) -> DataFrame:
     """Sales and stores per product and week, with and without a display or mailer
     placement in the store that week. A missing code or '0' means no placement; lines
-    without a product are left out."""
+    without a product are left out.
+
+    Lines and placements of a product and week go to one task, where they are summed
+    without a join. The number of tasks follows the rows, so a task's memory does not."""
     key = ["product_id", "store_id", "week_no"]
     placed = lambda code: F.coalesce(F.col(code), F.lit("0")) != "0"
-    promoted = (placements.where(placed("display") | placed("mailer")).select(*key).distinct()
-                .withColumn("promoted", F.lit(True)))
-    in_store = (lines.where("product_id is not null").groupBy(*key)
-                .agg(F.sum("sales_value").alias("sales"))
-                .join(promoted, key, "left")
-                .withColumn("promoted", F.coalesce("promoted", F.lit(False))))
+    sold = lines.where("product_id is not null").select(*key, "sales_value", F.lit(False).alias("placed"))
+    promoted = (placements.where(placed("display") | placed("mailer")).dropna(subset=key)
+                .select(*key, F.lit(None).cast(lines.schema["sales_value"].dataType).alias("sales_value"),
+                        F.lit(True).alias("placed")))
+    rows = sold.unionByName(promoted)
+    in_store = (rows.repartition(rows.count() // TASK_ROWS + 1, "product_id", "week_no").groupBy(*key)
+                .agg(F.sum("sales_value").alias("sales"), F.bool_or("placed").alias("promoted"),
+                     F.bool_and("placed").alias("unsold"))
+                .where(~F.col("unsold")))
     total = lambda test: F.coalesce(F.sum(F.when(test, F.col("sales"))).cast("double"), F.lit(0.0))
     with_it, without = F.col("promoted"), ~F.col("promoted")
     return in_store.groupBy("product_id", "week_no").agg(

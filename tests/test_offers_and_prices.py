@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from basketlens.operators import campaigns, cross_sell, prices
+from basketlens.operators import campaigns, cross_sell, prices, weekly
 
 LINES = ("household_id long, basket_id long, day int, product_id long, store_id long, week_no int, "
          "quantity long, sales_value decimal(18,2)")
@@ -44,6 +44,19 @@ def test_households_are_scored_without_a_row_per_affinity(spark, monkeypatch, ca
     assert expected and sorted(map(tuple, offers.collect())) == expected
 
 
+def test_placements_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(weekly, "TASK_ROWS", 3)
+    bought = lines(spark, [(1, 1, 1, p, store, week, 1, v) for p, store, week, v in (
+        (1, 1, 1, "2"), (1, 1, 1, "3"), (1, 2, 1, "4"), (1, 1, 2, "5"), (2, 1, 1, "6"), (None, 1, 1, "7"))])
+    placed = spark.createDataFrame(
+        [(1, 1, 1, "5", None), (1, 1, 1, "5", None), (1, 2, 1, "0", None), (2, 1, 1, None, "A"), (3, 1, 1, "1", "A")],
+        "product_id long, store_id long, week_no int, display string, mailer string")
+    effect = weekly.display_mailer_effect(bought, placed)
+    assert effect.rdd.getNumPartitions() == 4  # of nine lines and placements
+    assert sorted(map(tuple, effect.collect())) == [
+        (1, 1, 5.0, 1, 4.0, 1), (1, 2, 0.0, 0, 5.0, 1), (2, 1, 6.0, 1, 0.0, 0)]
+
+
 def test_a_campaign_is_measured_against_all_others(spark):
     days = [(1, 1, "10"), (1, 3, "30"), (2, 2, "8"), (2, 4, "12"), (3, 3, "2"), (3, 9, "100")]
     bought = lines(spark, [(h, d, d, 1, 1, 1, 1, v) for h, d, v in days])
