@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens import session
+
 CLEAN = "clean"
 REPEATED = "repeated"
 
@@ -14,7 +16,22 @@ COPIES = 1_000_000
 
 def _known(df: DataFrame, keys: list[str], master: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, true where ``master`` has a row with the same keys, else NULL."""
-    return df.join(master.select(*keys).distinct().withColumn(flag, F.lit(True)), keys, "left")
+    return df.join(session.sent_if_small(master.select(*keys).distinct().withColumn(flag, F.lit(True))), keys, "left")
+
+
+def _counted(df: DataFrame) -> DataFrame:
+    """The distinct rows of ``df`` with the number of their ``_copies``.
+
+    Only rows whose hash occurs again are shuffled and compared in full, unless these are
+    too many to tell every task."""
+    columns = df.columns
+    count = F.count(F.lit(1)).alias("_copies")
+    marked = df.withColumn("_mark", F.xxhash64(*columns))
+    again = session.materialize(marked.groupBy("_mark").agg(count).where("_copies > 1").select("_mark"))
+    if again.count() > session.SENT_ROWS:
+        return df.groupBy(*columns).agg(count)
+    alone, alike = (marked.join(F.broadcast(again), "_mark", how).select(*columns) for how in ("left_anti", "left_semi"))
+    return alone.withColumn("_copies", F.lit(1).cast("long")).unionByName(alike.groupBy(*columns).agg(count))
 
 
 def _copies(counted: DataFrame, columns: list[str]) -> DataFrame:
@@ -34,7 +51,7 @@ def row_status(df: DataFrame, products: DataFrame, campaigns: DataFrame,
     or not in the master table, ``no coupon`` if ``coupons`` are given and none has the
     row's coupon and campaign, else ``clean``."""
     columns = df.columns
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = _counted(df)
     checked = counted
     reasons: list[tuple[Column, str]] = []
     for keys, master, reason in ((["product_id"], products, "no product"), (["campaign"], campaigns, "no campaign"),

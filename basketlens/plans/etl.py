@@ -125,8 +125,11 @@ def validate_delivery(spark: SparkSession, root: str, out_dir: str | None = None
     for name, table in raw.items():
         path = os.path.join(out_dir, name)
         coupons = raw["coupon"] if name == "coupon_redempt" else None
-        (validation.row_status(table, raw["product"], raw["campaign_desc"], coupons)
-         .write.partitionBy("status").parquet(path))
+        rows = validation.row_status(table, raw["product"], raw["campaign_desc"], coupons)
+        clean = F.col("status") == validation.CLEAN
+        # Clean rows have a write of their own, as a write to several folders sorts its rows.
+        rows.where(clean).drop("status").write.parquet(os.path.join(path, f"status={validation.CLEAN}"))
+        rows.where(~clean).write.mode("append").partitionBy("status").parquet(path)
         counts.append(spark.read.schema(f"{table.columns[0]} string, status string").parquet(path)
                       .groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "status", "rows"))

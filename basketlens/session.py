@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job on this library expects; callers on a cluster set their own sizes.
 DEFAULT_CONF = {
@@ -19,6 +20,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The most rows of a few short columns that go to every task.
+SENT_ROWS = 4_000_000
+
 # Session setting naming the shared folder where jobs write their tables.
 WORK_DIR_CONF = "basketlens.work.dir"
 
@@ -73,3 +77,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a reused intermediate once and keep it in the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """Compute a table of a few short columns once. If it has at most ``SENT_ROWS`` rows, a
+    join sends it to every task, so the rows on the other side aren't shuffled."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df

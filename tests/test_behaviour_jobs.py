@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from basketlens import session
 from basketlens.operators import validation
 from basketlens.operators.behaviour_matrix import MATRIX_COLUMNS, scaled_matrix
 from basketlens.plans import etl, jobs
@@ -84,3 +85,17 @@ def test_repeats_of_one_row_are_written_in_blocks(spark, monkeypatch, copies):
     assert {tuple(r) for r in counts.collect()} == {
         (1, "a", "clean", 1), (1, "a", "repeated", 6), (2, None, "clean", 1), (2, None, "repeated", 1),
         (3, "c", "clean", 1)}
+
+
+def test_rows_that_occur_once_stay_in_place(spark):
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(100)] + [(100, None)] * 3, "n int, t string")
+    rows = validation.row_status(df, df.limit(0), df.limit(0)).collect()
+    assert [r.n for r in rows[:100]] == list(range(100))
+    assert sorted(r.status for r in rows[100:]) == ["clean", "repeated", "repeated"]
+
+
+def test_status_with_keys_too_many_to_send(spark, odd, monkeypatch):
+    monkeypatch.setattr(session, "SENT_ROWS", -1)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {(r.table_name, r.status): r.rows for r in etl.validate_delivery(spark, odd, out).collect()}
+    assert got == _expected_status(odd)
