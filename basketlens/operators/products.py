@@ -1,19 +1,21 @@
 """Product analysis by spend tier: enriched lines, department and product sales,
 and the top departments of one tier.
 
-Sales by tier are aggregated to (household, product) before any join, so the
-household-tier join and the product join see one row per pair instead of one per
-line. Spark broadcasts the product master if its size allows, and otherwise joins it
+Sales per product or department and tier are summed where the lines are, after the
+tiers were sent there. Other sales by tier are aggregated to (household, product) before
+any join, so the household-tier join and the product join see one row per pair instead
+of one per line. Spark broadcasts the product master if its size allows, and otherwise joins it
 by a shuffle that adaptive query execution splits where one product (such as fuel)
 holds many lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.tiers import SPEND_LABELS
+from basketlens.session import sent_if_small
 
 def departments(products: DataFrame) -> DataFrame:
     """(product_id, department) of the products that have a department."""
@@ -27,10 +29,20 @@ def household_product_sales(lines: DataFrame) -> DataFrame:
             .agg(F.sum("sales_value").alias("sales")))
 
 
-def _tier_sums(grouped, labels=SPEND_LABELS):
-    return grouped.agg(*[
-        F.coalesce(F.sum(F.when(F.col("segment") == lab, F.col("sales"))), F.lit(0))
-        .cast("double").alias(f"_t{i}") for i, lab in enumerate(labels)])
+def _product_tier_sums(lines: DataFrame, tiers: DataFrame, labels=SPEND_LABELS) -> DataFrame:
+    """Exact sales per product id in one column per tier, NULL where a tier bought none.
+
+    Lines take their tier where they are and are summed there, so that only sums are
+    shuffled, unless the households are too many to send to every task."""
+    tiers = sent_if_small(tiers.select("household_id", "segment"))
+    return (lines.where(F.col("product_id").isNotNull()).select("household_id", "product_id", "sales_value")
+            .join(tiers, "household_id", "left").groupBy("product_id")
+            .agg(*[F.sum(F.when(F.col("segment") == lab, F.col("sales_value"))).alias(f"_t{i}")
+                   for i, lab in enumerate(labels)]))
+
+
+def _filled(c) -> Column:
+    return F.coalesce(c, F.lit(0)).cast("double")
 
 
 def _unpivot_tiers(df: DataFrame, key: str, labels=SPEND_LABELS) -> DataFrame:
@@ -46,18 +58,19 @@ def department_segment_sales(lines: DataFrame, tiers: DataFrame,
     Rows are every non-NULL department found on some line crossed with every
     tier; departments are compared as stored.
     """
-    hp = household_product_sales(lines).join(tiers, "household_id", "left")
-    dept = departments(products)
-    grouped = hp.join(dept, "product_id", "inner").groupBy("department")
-    return _unpivot_tiers(_tier_sums(grouped, labels), "department", labels)
+    sums = [_filled(F.sum(f"_t{i}")).alias(f"_t{i}") for i in range(len(labels))]
+    grouped = (_product_tier_sums(lines, tiers, labels).join(departments(products), "product_id")
+               .groupBy("department").agg(*sums))
+    return _unpivot_tiers(grouped, "department", labels)
 
 
 def product_segment_sales(lines: DataFrame, tiers: DataFrame,
                           labels=SPEND_LABELS) -> DataFrame:
     """Sales per product id (also ids absent from the master) and spend tier,
     with 0 for empty pairs; not ranked or cut."""
-    hp = household_product_sales(lines).join(tiers, "household_id", "left")
-    return _unpivot_tiers(_tier_sums(hp.groupBy("product_id"), labels), "product_id", labels)
+    sums = _product_tier_sums(lines, tiers, labels)
+    return _unpivot_tiers(sums.withColumns({f"_t{i}": _filled(F.col(f"_t{i}")) for i in range(len(labels))}),
+                          "product_id", labels)
 
 
 def top_departments(lines: DataFrame, tiers: DataFrame, products: DataFrame,

@@ -9,8 +9,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from basketlens import session
 from basketlens.functions.numeric import round_half_even
-from basketlens.operators import cluster_report
+from basketlens.operators import cluster_report, products
 from basketlens.operators.households import NUMERIC_FEATURES
 from basketlens.plans import jobs, segmentation
 from basketlens.sources.tables import DEMOGRAPHIC_COLUMNS, RAW_TABLES
@@ -182,3 +183,17 @@ def test_rounding_is_half_to_even(spark):
     df = spark.createDataFrame([(0.125,), (0.375,), (2.5,), (-0.125,), (None,)], "x double")
     got = [r[0] for r in df.select(round_half_even(df["x"])).collect()]
     assert [None if g is None else float(g) for g in got] == [0.12, 0.38, 2.5, -0.12, None]
+
+
+def test_lines_take_their_tier_without_a_shuffle(spark, monkeypatch, capsys):
+    """Sales per product and tier, also where the households are too many to send."""
+    bought = spark.createDataFrame([(1, 1, 2), (1, 1, 3), (2, 1, 5), (2, 2, 7), (3, 3, 9), (1, None, 4)],
+                                   "household_id long, product_id long, sales_value int")
+    tiers = spark.createDataFrame([(1, "VIP"), (2, "new")], "household_id long, segment string")
+    expected = [(1, "VIP", 5.0), (1, "new", 5.0), (2, "VIP", 0.0), (2, "new", 7.0), (3, "VIP", 0.0), (3, "new", 0.0)]
+    sales = products.product_segment_sales(bought, tiers, ("VIP", "new"))
+    sales.explain()
+    assert "hashpartitioning(household_id" not in capsys.readouterr().out
+    assert sorted(map(tuple, sales.collect())) == expected
+    monkeypatch.setattr(session, "SENT_ROWS", -1)
+    assert sorted(map(tuple, products.product_segment_sales(bought, tiers, ("VIP", "new")).collect())) == expected
